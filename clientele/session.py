@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "clientele",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if (master or "").startswith("local"):
+        settings["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
