@@ -70,9 +70,34 @@ def nearest_expr(vec: str, centres: list[list[float]]) -> str:
     return f"array_min(array({', '.join(parts)}))"
 
 
+# Above this many centre coordinates the labelling runs in the batch kernel
+# instead of one generated expression.
+EXPRESSION_LIMIT = 2_000
+
+
+def _label_kernel(cents: dict, dims: int, vec: str, group: str):
+    def run(batches):
+        for pdf in batches:
+            x = _matrix(pdf[vec], dims)
+            grp = pdf[group].astype(str).to_numpy()
+            lab = np.zeros(len(pdf), dtype=np.int32)
+            d2 = np.zeros(len(pdf))
+            for g in np.unique(grp):
+                m = grp == g
+                lab[m], d2[m] = _nearest_np(x[m], cents[g])
+            yield pdf.assign(cluster=lab, d2=d2)
+    return run
+
+
 def assign(points: DataFrame, centres: Centres, vec: str = "vec", group: str = "group") -> DataFrame:
     """Adds ``cluster`` and ``d2`` (squared distance to the nearest centre of
     the point's group)."""
+    size = sum(len(cs) for cs in centres.by_group.values()) * max(centres.dims, 1)
+    if size > EXPRESSION_LIMIT:
+        pts = points.withColumn(group, F.col(group).cast("string"))
+        schema = T.StructType(pts.schema.fields + [T.StructField("cluster", T.IntegerType()),
+                                                   T.StructField("d2", T.DoubleType())])
+        return pts.mapInPandas(_label_kernel(centres.arrays(), centres.dims, vec, group), schema)
     if len(centres.by_group) == 1:
         best = F.expr(nearest_expr(vec, centres.single()))
     else:
