@@ -24,7 +24,7 @@ def _norm(v, digits: int):
             return 0.0
         mag = math.floor(math.log10(abs(v)))
         return round(v, max(digits - 1 - mag, 0) if mag >= 6 else digits)
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
