@@ -64,10 +64,16 @@ def csv_scan(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataF
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a table as headered CSV; arrays are written as JSON text."""
+    """Write a table as headered CSV; arrays are written as JSON text.
+
+    Surrounding spaces are kept (Spark trims them by default when writing), so
+    a space-only review title reads back unchanged.
+    """
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType)
             else F.col(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -19,6 +19,7 @@ from clientele.operators.ward import ward, ward_merge
 from clientele.plans.order_fact import dedup_reviews, order_item_rollup, payment_rollup
 from clientele.plans.segmentation import pca_project
 from clientele.sources.schemas import RAW_SCHEMAS
+from clientele.sources.tables import csv_scan, csv_sink
 
 from . import brute
 
@@ -234,3 +235,23 @@ def test_keys_equal_counts_repeats(spark):
     b = spark.createDataFrame([("x",), ("z",)], "k string")
     r = keys_equal(a, b, "k", "k").first()
     assert (r["n_left"], r["n_right"], r["only_left"], r["only_right"]) == (3, 2, 2, 1)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    # Made-up review rows for the test: quotes, separators, line breaks,
+    # padding, an empty title and missing values.
+    rows = [
+        ("r1", "o1", 5, "  ", 'said "great", came early\nsecond line', dt.datetime(2017, 1, 2), dt.datetime(2017, 1, 3, 4, 5, 6)),
+        ("r2", "o2", None, "", None, dt.datetime(2017, 2, 1), dt.datetime(2017, 2, 2)),
+        ("r3", "o3", 1, None, "a,b;c\r\n\tend ", dt.datetime(2018, 3, 4), dt.datetime(2018, 3, 4, 23, 59, 59)),
+    ]
+    schema = RAW_SCHEMAS["order_reviews"]
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "reviews_csv")
+    csv_sink(df, path)
+    back = csv_scan(spark, path, "order_reviews")
+    # The reader takes an empty field as missing (as in the raw exports), so
+    # only the empty title changes; the space-only title must survive.
+    expected = [r if r["review_comment_title"] != "" else
+                r.__class__(**{**r.asDict(), "review_comment_title": None}) for r in df.collect()]
+    assert sorted(back.collect()) == sorted(expected)
