@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 # Centres travel with the tasks; their number must stay bounded.
 MAX_CENTRES = 200_000
 
@@ -97,6 +99,7 @@ def assign(points: DataFrame, centres: Centres, vec: str = "vec", group: str = "
         pts = points.withColumn(group, F.col(group).cast("string"))
         schema = T.StructType(pts.schema.fields + [T.StructField("cluster", T.IntegerType()),
                                                    T.StructField("d2", T.DoubleType())])
+        ship_package(pts.sparkSession)
         return pts.mapInPandas(_label_kernel(centres.arrays(), centres.dims, vec, group), schema)
     if len(centres.by_group) == 1:
         best = F.expr(nearest_expr(vec, centres.single()))
@@ -160,6 +163,7 @@ def lloyd(points: DataFrame, init: Centres, max_iter: int = 300, tol: float = 1e
         raise ValueError(f"{n_centres} centres exceed the bound {MAX_CENTRES}")
     dims = centres.dims
     slim = points.select(vec, F.col(group).cast("string").alias(group))
+    ship_package(slim.sparkSession)
     for it in range(1, max_iter + 1):
         kernel = _sums_kernel(centres.arrays(), dims, vec, group)
         partial = slim.mapInPandas(kernel, _SUMS_SCHEMA)
@@ -253,6 +257,7 @@ def kmeanspp_init(points: DataFrame, k: int | dict, seed: int = 0, vec: str = "v
                   if (ks[g] if ks else k) > step}
         if not active:
             break
+        ship_package(slim.sparkSession)
         picks = slim.mapInPandas(_pick_kernel(active, dims, vec, group), _PICK_SCHEMA).collect()
         best: dict = {}
         for r in picks:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.clientele.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, app_name: str = "clientele",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -68,3 +73,29 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return os.path.join(checkpoint_root(spark), "clientele-warehouse")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Operators that run NumPy kernels with ``mapInPandas`` pickle functions of
+    this package, so workers must import it wherever the job was started
+    from. The package is zipped once per application and added with
+    ``addPyFile``, which copies it to every executor, also ones that join
+    later.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _ship_lock:
+        if app in _shipped:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out = os.path.join(tempfile.mkdtemp(prefix="clientele-py-"), "clientele.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        path = os.path.join(folder, name)
+                        zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+        sc.addPyFile(out)
+        _shipped.add(app)
