@@ -23,7 +23,7 @@ side ``eps / sqrt(d)``: any two points of one cell are neighbours.
    compared. All core points of one cell are mutual neighbours, so clusters
    are the connected components of this cell graph, found by alternating
    large-star and small-star rounds (Kiveris et al.) over the edge table,
-   checkpointed each round.
+   written to the checkpoint folder each round.
 5. Border points take the lowest cluster among the core cells they reach.
 
 The grid is meant for a few dimensions (offsets grow as (2 ceil(sqrt d) + 1)^d);
@@ -37,7 +37,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import cut_lineage
 from .relational import global_rank
 
 MAX_DIMS = 6
@@ -76,14 +76,13 @@ def _cut(df: DataFrame) -> DataFrame:
     """Materialise an intermediate table in the checkpoint folder: later
     steps read it instead of recomputing its lineage, and the query plans
     stay small."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node of an undirected edge table (a, b);
     the component is its smallest node. Alternates large-star and small-star
-    rounds until the edge table stops changing; each round is checkpointed."""
+    rounds until the edge table stops changing; each round is written out."""
     e = (edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
          .filter(F.col("a") != F.col("b")).distinct())
     prev_sig = None

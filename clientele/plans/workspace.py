@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,22 @@ from ..session import warehouse_root
 from ..sources.tables import read_raw, table_path, write_table
 
 _MEMO: dict[tuple[int, str], "Workspace"] = {}
+_R = TypeVar("_R")
+
+# Independent fits of a sweep run as concurrent Spark jobs; the scheduler
+# shares the executors between them.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: Iterable[Callable[[], _R]], workers: int = CONCURRENT_JOBS) -> list[_R]:
+    """Run independent driver-side job submissions in threads and return
+    their results in task order. Each task still runs its work on Spark;
+    the threads only keep several small jobs in flight at once."""
+    tasks = list(tasks)
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 class Workspace:
@@ -32,6 +51,8 @@ class Workspace:
         self.refresh = refresh
         self._frames: dict[str, DataFrame] = {}
         self._built: set[str] = set()
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
         self.root = os.path.join(warehouse_root(spark), "stages", self._fingerprint())
 
     @classmethod
@@ -61,7 +82,17 @@ class Workspace:
 
     def stage(self, name: str, build: Callable[[], DataFrame],
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``build()`` once as table ``name`` and return it read back."""
+        """Write ``build()`` once as table ``name`` and return it read back.
+        Safe to call from several threads: one builds, the others wait."""
+        if name in self._frames:
+            return self._frames[name]
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            return self._stage_locked(name, build, partition_by)
+
+    def _stage_locked(self, name: str, build: Callable[[], DataFrame],
+                      partition_by: list[str] | None) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
         path = self.path(name)

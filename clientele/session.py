@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.clientele.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -99,3 +100,18 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
         sc.addPyFile(out)
         _shipped.add(app)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and return
+    it read back.
+
+    Later steps read the table instead of recomputing its lineage, so plans of
+    iterative jobs stay small and a lost executor recomputes from here. Unlike
+    ``DataFrame.checkpoint``, which runs the plan once to count and again to
+    write, the plan runs once.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "clientele-cuts", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
