@@ -19,8 +19,10 @@ side ``eps / sqrt(d)``: any two points of one cell are neighbours.
    within eps of it, skips cells whose box is out of reach, and compares
    point by point only with the rest.
 4. Two core cells are linked when some pair of their core points is within
-   eps; again whole boxes decide first and only the undecided points are
-   compared. All core points of one cell are mutual neighbours, so clusters
+   eps; again whole boxes decide first. For the undecided pairs each side is
+   cut to the strip of points within eps of the other cell's box, a point
+   whose farthest distance to that box is within eps links the pair alone,
+   and only the strips of still open pairs are compared point by point. All core points of one cell are mutual neighbours, so clusters
    are the connected components of this cell graph, found by alternating
    large-star and small-star rounds (Kiveris et al.) over the edge table,
    written to the checkpoint folder each round.
@@ -201,20 +203,36 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, id_col: str = "id",
     cpairs = cpairs.filter(_box_min_d2_boxes(calo, cahi, cblo, cbhi) <= e2)
     sure = cpairs.filter(_box_max_d2_boxes(calo, cahi, cblo, cbhi) <= e2).select(
         F.col("anode").alias("a"), F.col("bnode").alias("b"))
-    undecided = cpairs.filter(_box_max_d2_boxes(calo, cahi, cblo, cbhi) > e2)
-    core_pts = core.select(*K, "id", *X)
-    per_point = (undecided.join(core_pts, [F.col(f"a{K[i]}") == F.col(K[i]) for i in range(d)])
-                 .withColumn("mind", _box_min_d2(xs, cblo, cbhi))
-                 .withColumn("maxd", _box_max_d2(xs, cblo, cbhi))
-                 .filter(F.col("mind") <= e2))
-    point_sure = per_point.filter(F.col("maxd") <= e2).select(F.col("anode").alias("a"),
-                                                               F.col("bnode").alias("b"))
-    probe = per_point.filter(F.col("maxd") > e2).select("anode", "bnode", *X,
-                                                        *[F.col(f"b{k}").alias(k) for k in K])
-    core_others = core.select(*K, *[F.col(X[i]).alias(Y[i]) for i in range(d)])
-    point_pairs = (probe.join(core_others, K)
+    undecided = cpairs.filter(_box_max_d2_boxes(calo, cahi, cblo, cbhi) > e2).select(
+        *[f"a{k}" for k in K], *[f"b{k}" for k in K], "anode", "bnode",
+        *[f"ca{x}" for x in lo + hi], *[f"cb{x}" for x in lo + hi])
+    core_pts = core.select(*K, *X)
+
+    def strip(own: str, other: str) -> DataFrame:
+        """Core points of the ``own`` cell of each undecided pair that lie
+        within eps of the ``other`` cell's box; ``whole`` marks points whose
+        farthest distance to that box is within eps (they link the pair)."""
+        olo, ohi = [F.col(f"c{other}{x}") for x in lo], [F.col(f"c{other}{x}") for x in hi]
+        return (undecided.select("anode", "bnode", *[f"{own}{k}" for k in K],
+                                 *[f"c{other}{x}" for x in lo + hi])
+                .join(core_pts, [F.col(f"{own}{K[i]}") == F.col(K[i]) for i in range(d)])
+                .withColumn("mind", _box_min_d2(xs, olo, ohi))
+                .filter(F.col("mind") <= e2)
+                .select("anode", "bnode", *X, (_box_max_d2(xs, olo, ohi) <= e2).alias("whole")))
+
+    # Only points near the other cell can link a pair, so both sides are cut
+    # to their strips; a pair settled by one point is not compared further.
+    strip_a, strip_b = strip("a", "b"), strip("b", "a")
+    point_sure = (strip_a.filter("whole").select("anode", "bnode")
+                  .unionByName(strip_b.filter("whole").select("anode", "bnode")).distinct())
+    open_a = strip_a.join(point_sure, ["anode", "bnode"], "left_anti").select("anode", "bnode", *X)
+    open_b = strip_b.join(point_sure, ["anode", "bnode"], "left_anti").select(
+        "anode", "bnode", *[F.col(X[i]).alias(Y[i]) for i in range(d)])
+    point_pairs = (open_a.join(open_b, ["anode", "bnode"])
                    .filter(_sum([(F.col(X[i]) - F.col(Y[i])) ** 2 for i in range(d)]) <= e2)
-                   .select(F.col("anode").alias("a"), F.col("bnode").alias("b")))
+                   .select(F.col("anode").alias("a"), F.col("bnode").alias("b")).distinct())
+    point_sure = point_sure.select(F.col("anode").alias("a"), F.col("bnode").alias("b"))
+    core_others = core.select(*K, *[F.col(X[i]).alias(Y[i]) for i in range(d)])
     edges = _cut(sure.unionByName(point_sure).unionByName(point_pairs).distinct())
 
     comps = connected_components(edges)

@@ -200,6 +200,19 @@ def test_dbscan_against_brute_force(spark):
         assert [got[i] for i in ids] == [(int(a), bool(b)) for a, b in zip(lab, core)]
 
 
+def test_dbscan_four_dims_with_repeats_against_brute_force(spark):
+    rng = np.random.default_rng(11)
+    blobs = [rng.normal(c, 0.4, size=(n, 4)) for c, n in ((0.0, 120), (1.6, 90), (-1.5, 40))]
+    x = np.vstack(blobs + [rng.uniform(-3, 3, (30, 4))])
+    x = np.vstack([x, x[:25]])  # repeated points count separately
+    ids = [f"{i:04d}" for i in range(len(x))]
+    df = spark.createDataFrame([(ids[i], x[i].tolist()) for i in range(len(x))], "id string, vec array<double>")
+    for eps, ms in ((0.6, 8), (0.9, 20), (0.45, 4)):
+        got = {r["id"]: (r["cluster"], r["is_core"]) for r in dbscan(df, eps, ms).collect()}
+        lab, core = brute.dbscan(ids, x, eps, ms)
+        assert [got[i] for i in ids] == [(int(a), bool(b)) for a, b in zip(lab, core)]
+
+
 def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(20)] + [("x1", "x2")],
                                   "a string, b string")
