@@ -15,7 +15,7 @@ from ..operators import distributions as dist
 from ..operators.relational import duplicate_examples, global_rank, keys_equal
 from ..sources.schemas import RAW_TABLES
 from .features import PERSON
-from .order_fact import clean_fact_stage, order_fact_stage
+from .order_fact import CLEAN_ORDER_FACT_SQL, clean_fact_stage, order_fact_stage
 from .workspace import Workspace
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
@@ -353,3 +353,64 @@ def approx_payment_quantiles_job(spark: SparkSession, data_dir: str) -> DataFram
         F.percentile_approx("payment_value", probs, 10000).alias("q"))
     return q.select("payment_type", F.posexplode("q").alias("i", "value")).select(
         "payment_type", (F.col("i") + 1).cast("int").alias("decile"), "value")
+
+
+# ----------------------------------------------------------------- SQL statements of the same reports
+
+# Missing approval, carrier and delivery dates per order status.
+MISSING_BY_STATUS_SQL = """
+SELECT order_status, 'order_approved_at' AS column_name, count(*) AS n_orders,
+       count(*) - count(order_approved_at) AS n_missing
+FROM purchase_orders GROUP BY order_status
+UNION ALL
+SELECT order_status, 'order_delivered_carrier_date', count(*),
+       count(*) - count(order_delivered_carrier_date)
+FROM purchase_orders GROUP BY order_status
+UNION ALL
+SELECT order_status, 'order_delivered_customer_date', count(*),
+       count(*) - count(order_delivered_customer_date)
+FROM purchase_orders GROUP BY order_status
+"""
+
+# Orders whose payments and items plus freight differ by more than one unit.
+RECONCILE_PAYMENTS_SQL = f"""
+WITH clean AS ({CLEAN_ORDER_FACT_SQL}),
+gaps AS (
+  SELECT order_id, total_price, total_freight_value, total_payment_value,
+         abs(CAST(total_price AS DECIMAL(18, 2)) + CAST(total_freight_value AS DECIMAL(18, 2))
+             - CAST(total_payment_value AS DECIMAL(18, 2))) AS gap
+  FROM clean WHERE total_price IS NOT NULL AND total_payment_value IS NOT NULL)
+SELECT order_id, total_price, total_freight_value, total_payment_value, CAST(gap AS DOUBLE) AS gap,
+       row_number() OVER (ORDER BY gap DESC, order_id ASC) AS rank
+FROM gaps WHERE gap > 1
+"""
+
+# Account ids of accounts and of orders compared as multisets.
+ACCOUNT_ORDER_KEY_MATCH_SQL = """
+WITH a AS (SELECT customer_id AS k, count(*) AS n FROM customer_accounts GROUP BY customer_id),
+o AS (SELECT customer_id AS k, count(*) AS n FROM purchase_orders GROUP BY customer_id),
+j AS (SELECT coalesce(a.n, 0) AS n_a, coalesce(o.n, 0) AS n_o
+      FROM a FULL OUTER JOIN o ON a.k IS NOT DISTINCT FROM o.k)
+SELECT CAST(coalesce(sum(n_a), 0) AS BIGINT) AS n_accounts,
+       CAST(coalesce(sum(n_o), 0) AS BIGINT) AS n_orders,
+       CAST(coalesce(sum(greatest(n_a - n_o, 0)), 0) AS BIGINT) AS only_in_accounts,
+       CAST(coalesce(sum(greatest(n_o - n_a, 0)), 0) AS BIGINT) AS only_in_orders,
+       coalesce(sum(greatest(n_a - n_o, 0)), 0) = 0 AND coalesce(sum(greatest(n_o - n_a, 0)), 0) = 0 AS equal
+FROM j
+"""
+
+# Count and shares of cleaned orders per region, favourite category and favourite payment type.
+SHARE_BY_DIMENSION_SQL = f"""
+WITH clean AS ({CLEAN_ORDER_FACT_SQL}),
+long AS (
+  SELECT 'customer_state' AS dimension, CAST(customer_state AS VARCHAR) AS value FROM clean
+  UNION ALL SELECT 'prefered_product_category_name', prefered_product_category_name FROM clean
+  UNION ALL SELECT 'prefered_payment_type', prefered_payment_type FROM clean),
+counted AS (SELECT dimension, value, count(*) AS n_orders FROM long GROUP BY dimension, value)
+SELECT dimension, value, n_orders,
+       n_orders / sum(n_orders) OVER (PARTITION BY dimension) AS share_all,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE n_orders / sum(CASE WHEN value IS NOT NULL THEN n_orders END) OVER (PARTITION BY dimension)
+       END AS share_present
+FROM counted
+"""

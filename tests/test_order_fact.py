@@ -1,4 +1,4 @@
-"""The cleaning jobs agree with their DuckDB statements, on the regular
+"""The cleaning jobs and data-quality reports agree with their DuckDB statements, on the regular
 tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -7,6 +7,7 @@ import pytest
 
 from clientele.plans import features as fe
 from clientele.plans import order_fact as of
+from clientele.plans import quality as qu
 
 from .compare import assert_same
 
@@ -25,6 +26,10 @@ CASES = [
     (fe.rfm_snapshot_job, fe.RFM_SNAPSHOT_SQL),
     (fe.rfm_snapshots_job, fe.RFM_SNAPSHOTS_SQL),
     (fe.orders_per_customer_counts_job, fe.ORDERS_PER_CUSTOMER_COUNTS_SQL),
+    (qu.missing_by_status_job, qu.MISSING_BY_STATUS_SQL),
+    (qu.reconcile_payments_job, qu.RECONCILE_PAYMENTS_SQL),
+    (qu.account_order_key_match_job, qu.ACCOUNT_ORDER_KEY_MATCH_SQL),
+    (qu.share_by_dimension_job, qu.SHARE_BY_DIMENSION_SQL),
 ]
 
 
