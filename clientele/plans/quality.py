@@ -414,3 +414,71 @@ SELECT dimension, value, n_orders,
        END AS share_present
 FROM counted
 """
+
+# Keys present on the left side of a relationship and absent on the right.
+ORPHAN_KEYS_SQL = """
+SELECT DISTINCT 'account_zip_geolocation' AS relation, CAST(l.customer_zip_code_prefix AS VARCHAR) AS key_value
+FROM customer_accounts l WHERE l.customer_zip_code_prefix IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM geolocation r WHERE r.geolocation_zip_code_prefix = l.customer_zip_code_prefix)
+UNION ALL
+SELECT DISTINCT 'seller_zip_geolocation', CAST(l.seller_zip_code_prefix AS VARCHAR)
+FROM sellers l WHERE l.seller_zip_code_prefix IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM geolocation r WHERE r.geolocation_zip_code_prefix = l.seller_zip_code_prefix)
+UNION ALL
+SELECT DISTINCT 'product_category_translation', l.product_category_name
+FROM products l WHERE l.product_category_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM category_translation r WHERE r.product_category_name = l.product_category_name)
+UNION ALL
+SELECT DISTINCT 'item_product', l.product_id
+FROM order_items l WHERE l.product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM products r WHERE r.product_id = l.product_id)
+UNION ALL
+SELECT DISTINCT 'item_seller', l.seller_id
+FROM order_items l WHERE l.seller_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sellers r WHERE r.seller_id = l.seller_id)
+UNION ALL
+SELECT DISTINCT 'order_payment', l.order_id
+FROM purchase_orders l WHERE l.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM order_payments r WHERE r.order_id = l.order_id)
+UNION ALL
+SELECT DISTINCT 'order_review', l.order_id
+FROM purchase_orders l WHERE l.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM order_reviews r WHERE r.order_id = l.order_id)
+UNION ALL
+SELECT DISTINCT 'review_order', l.order_id
+FROM order_reviews l WHERE l.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM purchase_orders r WHERE r.order_id = l.order_id)
+UNION ALL
+SELECT DISTINCT 'payment_order', l.order_id
+FROM order_payments l WHERE l.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM purchase_orders r WHERE r.order_id = l.order_id)
+UNION ALL
+SELECT DISTINCT 'account_order', l.customer_id
+FROM customer_accounts l WHERE l.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM purchase_orders r WHERE r.customer_id = l.customer_id)
+"""
+
+# Distinct keys, repeated keys and rows beyond the first per key; NULL keys form one key.
+DUPLICATE_KEYS_SQL = """
+WITH per_key AS (
+  SELECT 'order_reviews' AS tbl, 'review_id' AS key_columns, count(*) AS n FROM order_reviews GROUP BY review_id
+  UNION ALL SELECT 'order_reviews', 'order_id', count(*) FROM order_reviews GROUP BY order_id
+  UNION ALL SELECT 'order_reviews', 'review_id,order_id', count(*) FROM order_reviews GROUP BY review_id, order_id
+  UNION ALL SELECT 'geolocation', 'geolocation_zip_code_prefix', count(*) FROM geolocation
+    GROUP BY geolocation_zip_code_prefix
+  UNION ALL SELECT 'geolocation', 'all', count(*) FROM geolocation
+    GROUP BY geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state
+  UNION ALL SELECT 'customer_accounts', 'customer_unique_id', count(*) FROM customer_accounts
+    GROUP BY customer_unique_id
+  UNION ALL SELECT 'purchase_orders', 'order_id', count(*) FROM purchase_orders GROUP BY order_id
+  UNION ALL SELECT 'order_items', 'order_id', count(*) FROM order_items GROUP BY order_id
+  UNION ALL SELECT 'products', 'product_id', count(*) FROM products GROUP BY product_id
+  UNION ALL SELECT 'category_translation', 'product_category_name', count(*) FROM category_translation
+    GROUP BY product_category_name
+  UNION ALL SELECT 'order_payments', 'order_id', count(*) FROM order_payments GROUP BY order_id
+  UNION ALL SELECT 'sellers', 'seller_id', count(*) FROM sellers GROUP BY seller_id)
+SELECT tbl AS "table", key_columns, CAST(count(*) AS BIGINT) AS n_keys,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS n_repeated_keys,
+       CAST(sum(n - 1) AS BIGINT) AS n_extra_rows
+FROM per_key GROUP BY tbl, key_columns
+"""

@@ -30,6 +30,8 @@ CASES = [
     (qu.reconcile_payments_job, qu.RECONCILE_PAYMENTS_SQL),
     (qu.account_order_key_match_job, qu.ACCOUNT_ORDER_KEY_MATCH_SQL),
     (qu.share_by_dimension_job, qu.SHARE_BY_DIMENSION_SQL),
+    (qu.orphan_keys_job, qu.ORPHAN_KEYS_SQL),
+    (qu.duplicate_keys_job, qu.DUPLICATE_KEYS_SQL),
 ]
 
 
