@@ -15,6 +15,7 @@ candidate is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,6 @@ BLOCK_ROWS = 1024  # members of one table entry that are compared at a time
 _CHUNK = 1 << 14
 _HASHES = 2 * SUB_KEYS * HASHES_PER_SUB_KEY
 _MULTIPLIERS = np.random.default_rng(20_011).integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: At the threshold of 0.8 about 26 of the 32 values agree; fewer than 14 has odds below one in 100,000.
-SKETCH_AGREES = 14
 
 _SIGNATURES = "doc_id long, n_shingles long, node long, first array<long>, second array<long>, sketch binary"
 
@@ -43,6 +42,16 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
+def least_agreeing(percent: int, odds: float = 1e-4) -> int:
+    """MinHash values on which a pair at the threshold agrees at least, but for ``odds``."""
+    p, below = percent / 100, 0.0
+    for k in range(_HASHES + 1):
+        below += comb(_HASHES, k) * p**k * (1 - p) ** (_HASHES - k)
+        if below > odds:
+            return k
+    return _HASHES
+
+
 def _minima(shingles: np.ndarray) -> np.ndarray:
     low = np.full(_HASHES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), _CHUNK):
@@ -83,23 +92,29 @@ def _sets(width: int):
     return run
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_blocks(least: int):
     """Pairs of one table entry's two blocks that lie in different groups and
-    whose MinHash values mostly agree."""
-    for group in sorted_groups(batches, ["key", "left", "right"]):
-        node = group.column("node").to_numpy()
-        root = group.column("root").to_numpy()
-        block = group.column("block").to_numpy()
-        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint32).reshape(len(node), _HASHES)
-        left, right = group.column("left")[0].as_py(), group.column("right")[0].as_py()
-        ours, theirs = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        found = []
-        for a in ours:
-            others = theirs[(root[theirs] != root[a]) & ((node[theirs] > node[a]) | (left != right))]
-            others = others[(sketch[others] == sketch[a]).sum(axis=1) >= SKETCH_AGREES]
-            found.append(np.stack([np.full(len(others), node[a]), node[others]]))
-        if found and (pairs := np.concatenate(found, axis=1)).size:
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+    agree on ``least`` MinHash values. A pair that meets in several tables is
+    returned by the first of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["key", "left", "right"]):
+            node, root, block = (group.column(c).to_numpy() for c in ("node", "root", "block"))
+            sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint32).reshape(len(node), _HASHES)
+            left, right, table = (group.column(c)[0].as_py() for c in ("left", "right", "table"))
+            ours, theirs = np.flatnonzero(block == left), np.flatnonzero(block == right)
+            found = []
+            for a in ours:
+                others = theirs[(root[theirs] != root[a]) & ((node[theirs] > node[a]) | (left != right))]
+                equal = sketch[others] == sketch[a]
+                near = equal.sum(axis=1) >= least
+                others, equal = others[near], equal[near]
+                shared = equal[:, 0::2] & equal[:, 1::2]
+                first = shared[:, :SUB_KEYS].argmax(axis=1) * SUB_KEYS + shared[:, SUB_KEYS:].argmax(axis=1)
+                others = others[first == table]
+                found.append(np.stack([np.full(len(others), node[a]), node[others]]))
+            if found and (pairs := np.concatenate(found, axis=1)).size:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+    return run
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -111,10 +126,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * F.col("common").cast("long") >= percent * union.cast("long")).select("a", "b"))
 
 
-def _unsettled_pairs(members: DataFrame, links: DataFrame, tried: DataFrame, signatures: DataFrame) -> DataFrame:
+def _unsettled_pairs(members: DataFrame, links: DataFrame, tried: DataFrame, signatures: DataFrame,
+                     least: int) -> DataFrame:
     """Candidates from table entries whose members still lie in several groups."""
     groups = connected_components(links).toDF("node", "component")
-    placed = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("root"))
+    placed = members.join(groups, "node", "left").select("key", "table", "node", F.coalesce("component", "node").alias("root"))
     mixed = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
              .filter((F.col("low") < F.col("high")) & (F.col("n") > 2))
              .select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
@@ -122,9 +138,9 @@ def _unsettled_pairs(members: DataFrame, links: DataFrame, tried: DataFrame, sig
             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                    "block", "node", "root", "sketch"))
+                    "table", "block", "node", "root", "sketch"))
     found = (rows.repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
-             .mapInArrow(_compare_blocks, "a long, b long"))
+             .mapInArrow(_compare_blocks(least), "a long, b long"))
     return found.distinct().join(tried, ["a", "b"], "left_anti")
 
 
@@ -153,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = cut_lineage(nodes)
     entries = (nodes.select("node", "second", F.posexplode("first").alias("i", "x"))
                .select("node", "i", "x", F.posexplode("second").alias("j", "y"))
-               .select("node", F.xxhash64("i", "x", "j", "y").alias("key")))
+               .select("node", (F.col("i") * SUB_KEYS + F.col("j")).alias("table"), F.xxhash64("i", "x", "j", "y").alias("key")))
     leaders = (entries.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
                .filter("n > 1").select("key", "leader"))
     members = cut_lineage(entries.join(leaders, "key"))
@@ -162,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = cut_lineage(texts.mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]))
     near = cut_lineage(members.filter("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     links = cut_lineage(_confirmed(near, sets, percent))
-    rest = _confirmed(_unsettled_pairs(members, links, near, nodes), sets, percent)
+    rest = _confirmed(_unsettled_pairs(members, links, near, nodes, least_agreeing(percent)), sets, percent)
     groups = cut_lineage(connected_components(links.unionByName(cut_lineage(rest))))
     roots = (groups.join(nodes.select("node", "low_id"), "node").groupBy("component")
              .agg(F.min("low_id").alias("group_id")))
