@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from ..session import ship_package
+from .workers import ready_workers
+
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,13 +37,27 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+@functools.lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> list[bytes]:
+    """Bytes of each id."""
+    ranks = read_ranks(rank_file)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 @functools.lru_cache(maxsize=2)
 def load_tokenizer(rank_file: bytes):
-    """(tokenizer, bytes of each id) from the content of a rank file."""
+    """Tokenizer with the vocabulary of a rank file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    ranks = read_ranks(rank_file)
     chars = byte_characters()
     names = {token: "".join(chars[b] for b in token) for token in ranks}
     merges = []
@@ -55,10 +70,7 @@ def load_tokenizer(rank_file: bytes):
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
         pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    table = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return tokenizer, table
+    return tokenizer
 
 
 def _slices(texts: Iterator[str]) -> Iterator[list[str]]:
@@ -80,14 +92,14 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", offs
     and has no tokens. Columns of these names are replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     content = spark.sparkContext.broadcast(rank_file)  # one vocabulary, under 1 MB
     added = ["token_ids", *["token_starts"] * offsets]
     docs = docs.drop(*added)
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = load_tokenizer(content.value)
+        tokenizer = load_tokenizer(content.value)
         for batch in batches:
             done = 0
             for texts in _slices(t.as_py() or "" for t in batch.column(at)):
@@ -111,12 +123,12 @@ def decode_tokens(encoded: DataFrame, rank_file: bytes, ids_col: str = "token_id
     slice of ids may start or end inside a character; cast to string only
     whole texts. Null ids give no bytes."""
     spark = encoded.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     content = spark.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("binary")
     def decode(ids):
-        _, table = load_tokenizer(content.value)
+        table = token_bytes(content.value)
         return ids.map(lambda x: b"" if x is None else b"".join(map(table.__getitem__, x.tolist())))
 
     return encoded.withColumn("decoded", decode(ids_col))

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .shingles import rolling, word_hashes
+from .workers import ready_workers
 
 SEED_WORDS = 4
 #: Net matches (matching less changed words) as a share of the item's words.
@@ -128,7 +128,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     give repeated results. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     schema = "doc_id long, item_id long, score double, last_word long"
     out = spark.createDataFrame([], schema)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -149,7 +149,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     for rows in _blocks(benchmark):
         seeds = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, rows))
 

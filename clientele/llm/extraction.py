@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, ship_package
+from ..session import cut_lineage
 from .url_filter import url_host
+from .workers import ready_workers
 
 #: Pages of a host that a class must be on to count as its template.
 MIN_PAGES = 4
@@ -122,7 +123,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     half of the host's pages, and on ``MIN_PAGES``, and holds an opening tag
     along with its closing tag, so that it nests.
     """
-    ship_package(pages.sparkSession)
+    ready_workers(pages.sparkSession)
     tokens = cut_lineage(pages.select("host", "html").mapInArrow(_tokens, "host string, token string, pages long, mark long")
                          .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum(F.col("mark").cast("decimal(38,0)")).alias("mark")))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
@@ -151,7 +152,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     Null, empty and text-free pages give an empty text. Pages without an
     address share one template.
     """
-    ship_package(pages.sparkSession)
+    ready_workers(pages.sparkSession)
     hosts = pages.select(url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     templates = cut_lineage(deduce_templates(hosts)).toDF("_host", "_boilerplate")
 

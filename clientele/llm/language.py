@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from .workers import ready_workers
+
 
 #: Labelled documents the model is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -129,7 +130,7 @@ def label_texts(model: LanguageModel, texts: list[str]) -> list[tuple[str, float
 def fit_languages(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageModel:
     """Fit on rows with ``doc_id``, ``text`` and ``lang``; at most ``max_labelled``, the same ones each time."""
     spark = labelled.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     labelled = labelled.filter("text is not null and lang is not null and doc_id is not null")
     chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
@@ -168,7 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     text. Null texts and texts without letters get ``und``, 0 and no spans.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     shared = spark.sparkContext.broadcast(model)  # fixed size for each language
 
     @F.pandas_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dbscan import connected_components
-from ..session import cut_lineage, ship_package
+from ..session import cut_lineage
 from .grouping import sorted_groups
 from .shingles import SHINGLE_WORDS, scramble, shingle_set
+from .workers import ready_workers
 
 SUB_KEYS = 8  # in each of the two collections
 HASHES_PER_SUB_KEY = 2
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The tables find a pair at a similarity of 0.85 with odds of 0.9999, at
     0.8 with 0.9995.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = cut_lineage(source.mapInArrow(_signatures(width), _SIGNATURES))
     # equal sets are one node

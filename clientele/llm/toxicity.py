@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from .workers import ready_workers
+
 
 #: Labelled documents that the voters and the classifier are fitted on, at most.
 MAX_LABELLED = 20_000
@@ -112,7 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     both kinds the model scores every text 0 (or 1, if all labels are 1).
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     chosen = (labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # at most max_labelled rows of two numbers
@@ -156,7 +157,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1. Null and empty texts get the score of a text without signs."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
 
     @F.pandas_udf("double")
     def score(texts):

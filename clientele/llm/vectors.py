@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dbscan import connected_components
-from ..session import cut_lineage, ship_package
+from ..session import cut_lineage
+from .workers import ready_workers
 
 TILE_ROWS = 1024
 AXES_AT_ONCE = 8
@@ -128,7 +129,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     filled up with zeros. Repeated rows link with each other. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     vector, label = F.col(vector_col).cast("array<double>"), F.col(label_col).cast("long")
     usable = (label.isNotNull() & F.exists(vector, lambda x: x != 0)
               & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)))

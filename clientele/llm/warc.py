@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, ship_package
+from ..session import checkpoint_root
+from .workers import ready_workers
 
 _VERSION = b"WARC/1.1\r\n"
 _END = "\r\n\r\n"
@@ -98,7 +99,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     the largest id all hold it, and so do all rows of a payload without any id.
     A null payload is written as an empty one.
     """
-    ship_package(pages.sparkSession)
+    ready_workers(pages.sparkSession)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).cast("long").alias("doc_id"), F.col(url_col).alias("url"), payload.alias("payload"),
@@ -162,7 +163,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A missing segment or a wrong length raises an error.
     """
-    ship_package(spark)
+    ready_workers(spark)
     lines = spark.read.option("lineSep", _BOUNDARY.decode()).text(path)
     records = lines.select(F.col("value").cast("binary")).mapInArrow(_parse, _RECORD)
     first = F.col("segment") == 1
