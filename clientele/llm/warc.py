@@ -112,30 +112,37 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns):
-                records = list(_records(*(x.as_py() for x in row), date, segment_bytes))
-                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
+            records = [r for row in zip(*batch.columns) for r in _records(*(x.as_py() for x in row), date, segment_bytes)]
+            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
 
     (found.mapInArrow(write, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", _END).option("compression", "gzip").text(path))
 
 
+def parse_records(value: bytes) -> Iterator[tuple]:
+    """Records of a row of an archive. Spark may leave a boundary undivided if
+    it lies across its read buffers, so a row can hold several records."""
+    rest = value.removeprefix(_VERSION)
+    while rest.strip(b"\r\n"):
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        fields = {a.strip().lower(): b.strip() for a, _, b in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
+        size = int(fields["content-length"])
+        block, rest = rest[:size], rest[size:]
+        if len(block) < size or rest.strip(b"\r\n") and not rest.startswith(_BOUNDARY):
+            raise ValueError(f"record {fields['warc-record-id']} does not have {size} bytes")
+        rest = rest.removeprefix(_BOUNDARY)
+        number = lambda name: int(fields[name]) if fields.get(name) else None
+        yield (fields["warc-record-id"], fields.get("warc-segment-origin-id", fields["warc-record-id"]), number("warc-segment-number"),
+               number("warc-segment-total-length"), fields["warc-type"], fields.get("warc-target-uri"), number("x-document-id"),
+               number("x-refers-to-document-id"), fields.get("warc-payload-digest"), block)
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     for batch in batches:
-        for value in batch.column(0):
-            head, _, block = value.as_py().removeprefix(_VERSION).partition(b"\r\n\r\n")
-            fields = {a.strip().lower(): b.strip() for a, _, b in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
-            if "warc-type" not in fields:  # what follows the last record
-                continue
-            size = int(fields["content-length"])
-            if len(block) < size:
-                raise ValueError(f"record {fields['warc-record-id']} has {len(block)} of {size} bytes")
-            number = lambda name: int(fields[name]) if fields.get(name) else None
-            row = (fields["warc-record-id"], fields.get("warc-segment-origin-id", fields["warc-record-id"]), number("warc-segment-number"),
-                   number("warc-segment-total-length"), fields["warc-type"], fields.get("warc-target-uri"), number("x-document-id"),
-                   number("x-refers-to-document-id"), fields.get("warc-payload-digest"), block[:size])
-            types = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], _NAMES)
+        rows = [r for value in batch.column(0) for r in parse_records(value.as_py())]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], _NAMES)
 
 
 def join_segments(segments: list[tuple[int, int | None, bytes]]) -> bytes:
@@ -175,13 +182,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            out = []
             for row in zip(*batch.columns):
                 kind, url, doc_id, refers_to, digest, parts = (x.as_py() for x in row)
                 parts = [(p["segment"], p["total_bytes"], p["block"]) for p in parts]
                 size, payload = http_payload(parts[0][2] if parts[0][0] is None else join_segments(parts))
                 sha1 = base64.b32decode(digest.removeprefix("sha1:")).hex() if kind == "revisit" else hashlib.sha1(payload).hexdigest()
-                yield pa.RecordBatch.from_pylist([dict(doc_id=doc_id, url=url, record_type=kind, refers_to=refers_to, payload=payload,
-                                                       payload_bytes=size, payload_digest=sha1)], schema)
+                out.append(dict(doc_id=doc_id, url=url, record_type=kind, refers_to=refers_to, payload=payload, payload_bytes=size, payload_digest=sha1))
+            yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])

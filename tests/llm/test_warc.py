@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from clientele.llm.warc import chunked, http_payload, join_segments, read_archives, unchunked, write_archives
+from clientele.llm.warc import chunked, http_payload, join_segments, parse_records, read_archives, unchunked, write_archives
 
 BOUNDARY = "\r\n\r\nWARC/1.1\r\n"
 
@@ -24,6 +24,19 @@ def test_segments_are_checked():
             join_segments(wrong)
 
 
+def test_undivided_records_are_all_read():
+    record = b"WARC-Type: response\r\nWARC-Record-ID: %d\r\nContent-Length: 4\r\n\r\n\r\n\r\n"
+    assert [r[0] for r in parse_records(BOUNDARY.encode().join(record % k for k in range(3)) + b"\r\n\r\n")] == ["0", "1", "2"]
+    with pytest.raises(ValueError):
+        list(parse_records(record % 1 + b"more"))
+
+
+def test_many_records_cross_read_buffers(spark, tmp_path):
+    path = os.path.join(tmp_path, "many")
+    write_archives(spark.range(0, 60_000, 1, 2).selectExpr("id page_id", "'u' url", "repeat('x', cast(id % 97 as int)) html"), path)
+    assert read_archives(spark, path).selectExpr("count(distinct doc_id)", "count(*)").first() == (60_000, 60_000)
+
+
 def test_pages_survive_the_archive(spark, tmp_path):
     long, hard = "é<p>" * 60_000, ("a" + BOUNDARY) * 3000
     pages = [(1, "http://a/", long), (2, "http://a/ b\r\nX: 1", hard), (3, None, long), (4, "u", None), (5, "u", ""), (6, "u", "short"),
