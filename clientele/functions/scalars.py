@@ -75,7 +75,7 @@ def format_date(c: str | Column) -> Column:
 def normalize_text(c: str | Column) -> Column:
     """Strip all leading and trailing white space (any Unicode space) and
     lower-case; accents are kept."""
-    stripped = F.regexp_replace(_col(c), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    stripped = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
     return F.lower(stripped)
 
 

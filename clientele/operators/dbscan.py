@@ -43,7 +43,6 @@ from ..session import cut_lineage
 from .relational import global_rank
 
 MAX_DIMS = 6
-MAX_ROUNDS = 64
 
 
 def _sum(cols: list[Column]) -> Column:
@@ -81,14 +80,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge table (a, b);
     the component is its smallest node. Alternates large-star and small-star
     rounds until the edge table stops changing; each round is written out."""
     e = (edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
          .filter(F.col("a") != F.col("b")).distinct())
     prev_sig = None
-    for _ in range(max_rounds):
+    while True:
         # large-star: every larger neighbour of u links to min(N(u) + u)
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
