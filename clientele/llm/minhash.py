@@ -8,8 +8,10 @@ tables, so 32 hash functions do the work of 256.
 Candidates of a table are compared in two steps. First every member is compared
 with the leader of its table entry, which joins large groups of copies with one
 comparison per member. Then only entries that still hold several groups are
-compared in full, block by block, through the stored MinHash values. Every
-candidate is confirmed on the full shingle sets.
+compared in full, block by block: the stored MinHash values tell which members
+have a possible partner, and the task that holds the full shingle sets of those
+returns just enough links to join their groups. Rows thus grow with the members
+of an entry, never with their pairs. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from .workers import ready_workers
 SUB_KEYS = 8  # in each of the two collections
 HASHES_PER_SUB_KEY = 2
 BLOCK_ROWS = 1024  # members of one table entry that are compared at a time
+BLOCK_SHINGLES = 1 << 21  # and the shingles they may hold together
 _CHUNK = 1 << 14
 _HASHES = 2 * SUB_KEYS * HASHES_PER_SUB_KEY
 _MULTIPLIERS = np.random.default_rng(20_011).integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,28 +96,73 @@ def _sets(width: int):
     return run
 
 
-def _compare_blocks(least: int):
-    """Pairs of one table entry's two blocks that lie in different groups and
-    agree on ``least`` MinHash values. A pair that meets in several tables is
-    returned by the first of them."""
+def _candidates(block: np.ndarray, left: int, right: int, table: int, root: np.ndarray, size: np.ndarray,
+                sketch: np.ndarray, least: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of block ``left``, the rows of block ``right`` that lie in
+    another group, agree on ``least`` MinHash values and are of a fitting size.
+    Of the tables in which a pair meets, only the first yields it. ``root`` may
+    change between steps."""
+    theirs = np.flatnonzero(block == right)
+    for a in np.flatnonzero(block == left):
+        others = theirs[root[theirs] != root[a]]
+        if left == right:
+            others = others[others > a]
+        fits = 100 * np.minimum(size[others], size[a]) >= percent * np.maximum(size[others], size[a])
+        others = others[fits]
+        equal = sketch[others] == sketch[a]
+        near = equal.sum(axis=1) >= least
+        others, equal = others[near], equal[near]
+        shared = equal[:, 0::2] & equal[:, 1::2]
+        first = shared[:, :SUB_KEYS].argmax(axis=1) * SUB_KEYS + shared[:, SUB_KEYS:].argmax(axis=1)
+        others = others[first == table]
+        if len(others):
+            yield a, others
+
+
+def _block_pair(group: pa.Table) -> tuple:
+    """Columns of one pair of blocks as the leading arguments of ``_candidates``."""
+    block, root, size = (group.column(c).to_numpy() for c in ("block", "root", "n_shingles"))
+    left, right, table = (group.column(c)[0].as_py() for c in ("left", "right", "table"))
+    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint32).reshape(len(block), _HASHES)
+    return block, left, right, table, root.copy(), size, sketch
+
+
+def _with_partner(least: int, percent: int):
+    """Rows that have a candidate in their pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["key", "left", "right"]):
-            node, root, block = (group.column(c).to_numpy() for c in ("node", "root", "block"))
-            sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint32).reshape(len(node), _HASHES)
-            left, right, table = (group.column(c)[0].as_py() for c in ("left", "right", "table"))
-            ours, theirs = np.flatnonzero(block == left), np.flatnonzero(block == right)
+            met = np.zeros(group.num_rows, bool)
+            for a, others in _candidates(*_block_pair(group), least, percent):
+                met[a] = True
+                met[others] = True
+            if met.any():
+                yield from group.filter(pa.array(met)).combine_chunks().to_batches()
+    return run
+
+
+def _links_of_blocks(least: int, percent: int):
+    """Links between groups of one pair of blocks, confirmed on the full sets;
+    two groups that a link has joined are not compared again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["key", "left", "right"]):
+            pair = _block_pair(group)
+            root, size, node = pair[4], pair[5], group.column("node").to_numpy()
+            shingles = group.column("shingles").combine_chunks()
+            ids = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
+            ends = np.cumsum(size)
+            own = np.zeros(len(ids), bool)
             found = []
-            for a in ours:
-                others = theirs[(root[theirs] != root[a]) & ((node[theirs] > node[a]) | (left != right))]
-                equal = sketch[others] == sketch[a]
-                near = equal.sum(axis=1) >= least
-                others, equal = others[near], equal[near]
-                shared = equal[:, 0::2] & equal[:, 1::2]
-                first = shared[:, :SUB_KEYS].argmax(axis=1) * SUB_KEYS + shared[:, SUB_KEYS:].argmax(axis=1)
-                others = others[first == table]
-                found.append(np.stack([np.full(len(others), node[a]), node[others]]))
-            if found and (pairs := np.concatenate(found, axis=1)).size:
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+            for a, others in _candidates(*pair, least, percent):
+                mine = ids[ends[a] - size[a]:ends[a]]
+                own[mine] = True
+                common = np.array([np.count_nonzero(own[ids[ends[b] - size[b]:ends[b]]]) for b in others])
+                own[mine] = False
+                linked = others[100 * common >= percent * (size[a] + size[others] - common)]
+                joined, at = np.unique(root[linked], return_index=True)
+                found += [(node[a], node[b]) for b in linked[at]]
+                root[np.isin(root, joined)] = root[a]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
     return run
 
 
@@ -127,22 +175,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * F.col("common").cast("long") >= percent * union.cast("long")).select("a", "b"))
 
 
-def _unsettled_pairs(members: DataFrame, links: DataFrame, tried: DataFrame, signatures: DataFrame,
-                     least: int) -> DataFrame:
-    """Candidates from table entries whose members still lie in several groups."""
+def _remaining_links(members: DataFrame, links: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within table entries whose members still lie in several groups."""
     groups = connected_components(links).toDF("node", "component")
-    placed = members.join(groups, "node", "left").select("key", "table", "node", F.coalesce("component", "node").alias("root"))
-    mixed = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .filter((F.col("low") < F.col("high")) & (F.col("n") > 2))
-             .select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    rows = (placed.join(mixed, "key").join(signatures.select("node", "sketch"), "node")
+    placed = (members.join(groups, "node", "left").join(nodes.select("node", "n_shingles"), "node")
+              .select("key", "table", "node", "n_shingles", F.coalesce("component", "node").alias("root")))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES))
+    mixed = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"),
+                                       F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter((F.col("low") < F.col("high")) & (F.col("n") > 2)).select("key", blocks.cast("int").alias("blocks")))
+    rows = (placed.join(mixed, "key").join(nodes.select("node", "sketch"), "node")
             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                    "table", "block", "node", "root", "sketch"))
-    found = (rows.repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
-             .mapInArrow(_compare_blocks(least), "a long, b long"))
-    return found.distinct().join(tried, ["a", "b"], "left_anti")
+                    "table", "block", "node", "root", "n_shingles", "sketch"))
+
+    def by_blocks(df: DataFrame) -> DataFrame:
+        return df.repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
+
+    least = least_agreeing(percent)
+    met = cut_lineage(by_blocks(rows).mapInArrow(_with_partner(least, percent), rows.schema))
+    return by_blocks(met.join(sets, "node")).mapInArrow(_links_of_blocks(least, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS,
@@ -166,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # equal sets are one node
     nodes = (signed.filter("node is not null").groupBy("node")
              .agg(F.min("doc_id").alias("low_id"), F.first("first").alias("first"), F.first("second").alias("second"),
-                  F.first("sketch").alias("sketch")))
+                  F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")))
     nodes = cut_lineage(nodes)
     entries = (nodes.select("node", "second", F.posexplode("first").alias("i", "x"))
                .select("node", "i", "x", F.posexplode("second").alias("j", "y"))
@@ -179,8 +232,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = cut_lineage(texts.mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]))
     near = cut_lineage(members.filter("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     links = cut_lineage(_confirmed(near, sets, percent))
-    rest = _confirmed(_unsettled_pairs(members, links, near, nodes, least_agreeing(percent)), sets, percent)
-    groups = cut_lineage(connected_components(links.unionByName(cut_lineage(rest))))
+    rest = cut_lineage(_remaining_links(members, links, nodes, sets, percent))
+    groups = cut_lineage(connected_components(links.unionByName(rest)))
     roots = (groups.join(nodes.select("node", "low_id"), "node").groupBy("component")
              .agg(F.min("low_id").alias("group_id")))
     labels = cut_lineage(nodes.select("node", "low_id").join(groups, "node", "left").join(roots, "component", "left")

@@ -3,6 +3,7 @@
 import random
 import re
 
+from clientele.llm import minhash
 from clientele.llm.minhash import drop_near_duplicates, near_duplicates
 
 
@@ -51,3 +52,18 @@ def test_rows_to_keep(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(((r.doc_id or 0, r.text) for r in drop_near_duplicates(docs).collect()), key=str) == [(0, "x"), (1, "a b c d e f"), (7, None)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_heavily_edited_copies_in_small_blocks(spark, monkeypatch):
+    """One base text in many versions, most of them near the threshold, spread over several blocks."""
+    monkeypatch.setattr(minhash, "BLOCK_ROWS", 8)
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(300)]
+    rows = []
+    for k in range(60):
+        text = list(base)
+        for _ in range(rng.choice([1, 3, 5, 7, 10])):
+            text[rng.randrange(len(text))] = f"x{rng.random()}"
+        rows.append((k, " ".join(text)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=90).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 90)
