@@ -7,10 +7,13 @@ so every result is independent of partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 Cols = Sequence[str | Column]
 
 
@@ -24,10 +27,14 @@ def dedup_keep_first(df: DataFrame, key: Sequence[str], order_by: Cols) -> DataF
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
-def duplicate_rows(df: DataFrame, key: Sequence[str], order_by: Cols) -> DataFrame:
-    """Every row after the first of its key."""
-    w = Window.partitionBy(*key).orderBy(*_cols(order_by))
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn > 1").drop("__rn")
+def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row after the first of its key, with its number in ``copy`` (from 2).
+    Rows of a key are numbered by all columns, ascending and NULL last."""
+    rest = [c for c in df.columns if c not in key]
+    numbered = running_counts(df, key, rest)
+    copies = F.sequence(F.greatest(F.col("before") + 1, F.lit(2)), F.col("before") + F.col("copies"))
+    return (numbered.filter(F.col("before") + F.col("copies") > 1)
+            .select(*df.columns, F.explode(copies).alias("copy")))
 
 
 def duplicate_examples(df: DataFrame, key: Sequence[str], n: int = 5, seed: int = 0) -> DataFrame:
@@ -125,6 +132,37 @@ def global_rank(df: DataFrame, order_by: Cols, name: str = "rank") -> DataFrame:
     return ranged.withColumn(name, (off + local).cast("bigint")).drop("__mid")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys where NULL matches NULL; the key columns come from ``left``."""
+    other = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__right_{k}")) for k in keys])
+    return left.join(other, same, how).drop(*[f"__right_{k}" for k in keys])
+
+
+def running_counts(df: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Distinct (groups..., values...) rows with how often each occurs (``copies``),
+    how many rows of its group sort before it (``before``; ascending, NULL last)
+    and how many the group has (``n``).
+
+    Repeats become one row before anything is sorted, and a group is spread over
+    range partitions, so neither a frequent value nor a large group fills a task.
+    """
+    order = [F.col(c).asc_nulls_last() for c in [*groups, *values]]
+    counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias("copies"))
+    # written out, as both sides of the join below must see the same range bounds
+    parts = cut_lineage(counts.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (parts.groupBy(*groups, "__part").agg(F.sum("copies").alias("__rows"))
+              .select(*groups, "__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start"),
+                      F.sum("__rows").over(group).alias("n")))
+    within = (Window.partitionBy(*groups, "__part").orderBy(*order[len(groups):])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = parts.withColumn("__upto", F.sum("copies").over(within))
+    return join_null_safe(placed, starts, [*groups, "__part"]).select(
+        *groups, *values, "copies", (F.col("__start") + F.col("__upto") - F.col("copies")).alias("before"), "n")
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side whose size was checked against ``max_rows``;
     larger sides are returned unchanged for a shuffle join."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import (MICROS_PER_DAY, epoch_micros, floor_days, money_sum,
@@ -172,6 +172,31 @@ def rfm_snapshots_job(spark: SparkSession, data_dir: str,
     return rfm_snapshots(clean, reference_date or default_reference_date(ws))
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Persons who buy again, and what they pay, per month of first purchase
+    and month since; months without orders are included."""
+    month = F.trunc("order_purchase_timestamp", "month")
+    active = (clean.filter(F.col(PERSON).isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+              .groupBy(PERSON, month.alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("total_payment_value").cast("decimal(18,2)")).alias("paid"))
+              .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON))))
+    cells = active.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("n_orders").alias("n_orders"), F.sum("paid").alias("paid"))
+    sizes = active.filter("month = cohort_month").groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    latest = active.agg(F.max("month").alias("latest"))  # one row
+    frame = sizes.join(F.broadcast(latest)).select(
+        "cohort_month", "cohort_size", F.explode(F.expr("sequence(cohort_month, latest, interval 1 month)")).alias("month"))
+    n_active = F.coalesce("n_active", F.lit(0))
+    return frame.join(cells, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
+        n_active.alias("n_active"), F.coalesce("n_orders", F.lit(0)).alias("n_orders"),
+        F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("paid"), (n_active / F.col("cohort_size")).alias("share"))
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_retention(clean_fact_stage(Workspace.of(spark, data_dir)))
+
+
 def orders_per_customer_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_fact_stage(Workspace.of(spark, data_dir))
     per = clean.filter(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(

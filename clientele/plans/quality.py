@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions.scalars import epoch_micros, from_epoch_micros, normalize_text
 from ..operators import distributions as dist
-from ..operators.relational import duplicate_examples, global_rank, keys_equal
+from ..operators.relational import duplicate_examples, duplicate_rows, global_rank, keys_equal
 from ..sources.schemas import RAW_TABLES
 from .features import PERSON
 from .order_fact import CLEAN_ORDER_FACT_SQL, clean_fact_stage, order_fact_stage
@@ -277,6 +277,45 @@ def reconcile_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("gap").cast("double").alias("gap"), (F.col("rank") + 1).alias("rank"))
 
 
+def payment_gap_summary(clean: DataFrame) -> DataFrame:
+    """Distribution of the gap between payments and items plus freight over
+    all orders that have the three amounts; one row."""
+    cents = "decimal(18,2)"
+    gap = F.abs(F.col("total_price").cast(cents) + F.col("total_freight_value").cast(cents)
+                - F.col("total_payment_value").cast(cents))
+    long = clean.select(F.lit("gap").alias("column_name"), gap.cast("double").alias("value")).filter("value is not null")
+    return dist.describe(long, ["gap"]).withColumnRenamed("count", "n_orders").drop("column_name")
+
+
+def payment_gap_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_gap_summary(clean_fact_stage(Workspace.of(spark, data_dir)))
+
+
+# Table and key of each check for repeated rows.
+REPEAT_CHECKS = [
+    ("geolocation", ["geolocation_zip_code_prefix"]),
+    ("customer_accounts", ["customer_unique_id"]),
+    ("order_items", ["order_id"]),
+    ("order_reviews", ["review_id"]),
+    ("order_reviews", ["order_id"]),
+    ("order_payments", ["order_id"]),
+    ("order_payments", ["order_id", "payment_sequential"]),
+]
+
+
+def duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row after the first of its key, whole and as JSON, to judge what the repeats are."""
+    ws = Workspace.of(spark, data_dir)
+    frames = []
+    for table, key in REPEAT_CHECKS:
+        raw = ws.raw(table)
+        frames.append(duplicate_rows(raw, key).select(
+            F.lit(table).alias("table"), F.lit(",".join(key)).alias("key_columns"),
+            F.concat_ws(",", *key).alias("key_value"), F.col("copy").cast("bigint").alias("copy"),
+            F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}).alias("record")))
+    return _union(frames)
+
+
 def share_by_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_fact_stage(Workspace.of(spark, data_dir))
     return dist.shares(clean, ["customer_state", "prefered_product_category_name", "prefered_payment_type"])
@@ -316,11 +355,16 @@ def payment_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_fact_stage(Workspace.of(spark, data_dir))
-    return dist.describe(dist.long_values(clean, numeric_columns(clean)))
+    columns = numeric_columns(clean)
+    return dist.describe(dist.long_values(clean, columns), columns)
 
 
 def describe_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_fact_stage(Workspace.of(spark, data_dir))
+    return describe_timestamps(clean_fact_stage(Workspace.of(spark, data_dir)))
+
+
+def describe_timestamps(clean: DataFrame) -> DataFrame:
+    """min, max, mean and median of every timestamp column; NULL where a column has no values."""
     cols = timestamp_columns(clean)
     long = clean.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), epoch_micros(c).alias("us")) for c in cols])).alias("s")
@@ -330,7 +374,8 @@ def describe_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.floor(F.avg(F.col("us").cast("decimal(38,0)"))).alias("mean"))
     med = dist.exact_quantiles(long, ["column_name"], [0.5], "us")
     # Median of an even count is the mean of the two middle values, rounded down.
-    return stats.join(med, "column_name").select(
+    listed = clean.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return listed.join(stats, "column_name", "left").join(med, "column_name", "left").select(
         "column_name", from_epoch_micros("mn").alias("min"), from_epoch_micros("mx").alias("max"),
         from_epoch_micros(F.col("mean")).alias("mean"),
         from_epoch_micros(F.floor(F.col("q0"))).alias("median"))

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from .schemas import RAW_SCHEMAS, RAW_TABLES, REQUIRED
 from .tables import table_path, write_table
@@ -34,13 +35,16 @@ def validate(df: DataFrame, name: str) -> DataFrame:
         raw = F.col(field.name)
         conv = raw.try_cast(field.dataType)
         typed.append(conv.alias(field.name))
-        reasons.append(F.when(raw.isNotNull() & conv.isNull(),
+        changed = raw.isNotNull() & conv.isNull()
+        if isinstance(df.schema[field.name].dataType, NumericType) and isinstance(field.dataType, NumericType):
+            changed = ~conv.try_cast(df.schema[field.name].dataType).eqNullSafe(raw)  # such as 3.7 in a whole number
+        reasons.append(F.when(changed,
                               F.lit(f"{field.name} is not a {field.dataType.simpleString()}")))
         if field.name in REQUIRED[name]:
             reasons.append(F.when(raw.isNull(), F.lit(f"{field.name} is empty")))
     reason = F.concat_ws("; ", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
     return df.select(*typed, F.nullif(reason, F.lit("")).alias("_reason"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("_raw"))
+                     F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("_raw"))
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
