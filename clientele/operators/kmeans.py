@@ -10,17 +10,19 @@ over cutoffs fit all their models together this way). Per iteration:
 * those partial sums (partitions x groups x k rows) are added up by a tiny
   aggregate, and only the groups x k means reach the driver.
 
-The loop stops when no centre moves by more than ``tol``; the labels are
+The loop runs until no centre moves by more than ``tol``; the labels are
 then consistent with the final centres (each point is nearest its own
-cluster's mean). An emptied cluster keeps its previous centre. The final
+cluster's mean). A caller that only needs a rough partition names a fixed
+number of steps instead. Several starts of a model run in the same loop, and
+the one with the lowest inertia is kept. An emptied cluster keeps its previous centre. The final
 labelling is a plain Spark expression (``assign``), which also serves
 streaming predictions.
 
 Initial centres come from k-means++ seeding done as distributed passes
 (``init="k-means++"``, the default: k passes, each one scan over all
 groups), from MLlib's k-means|| (``init="kmeans||"``, one group), from the k
-distinct points with the smallest seeded hash of their id (``init="hash"``),
-or are given. The random draws are seeded hashes of the point ids, so reruns
+distinct points with the smallest seeded hash of their id (``init="hash"``,
+one group), or are given. The random draws are seeded hashes of the point ids, so reruns
 and repartitioning give the same model.
 """
 
@@ -31,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,7 +76,7 @@ def nearest_expr(vec: str, centres: list[list[float]]) -> str:
 
 # Above this many centre coordinates the labelling runs in the batch kernel
 # instead of one generated expression.
-EXPRESSION_LIMIT = 2_000
+EXPRESSION_LIMIT = 100
 
 
 def _label_kernel(cents: dict, dims: int, vec: str, group: str):
@@ -120,9 +122,15 @@ def _matrix(series: pd.Series, dims: int) -> np.ndarray:
 
 
 def _nearest_np(x: np.ndarray, c: np.ndarray):
-    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-    lab = d2.argmin(axis=1)
-    return lab, d2[np.arange(len(x)), lab]
+    """Index of and squared distance to the nearest centre, a bounded number
+    of coordinates at a time."""
+    lab, best = np.zeros(len(x), dtype=np.int64), np.zeros(len(x))
+    step = max(1, 1_000_000 // max(1, c.size))
+    for s in range(0, len(x), step):
+        d2 = ((x[s:s + step, None, :] - c[None, :, :]) ** 2).sum(-1)
+        lab[s:s + step] = d2.argmin(axis=1)
+        best[s:s + step] = d2.min(axis=1)
+    return lab, best
 
 
 _SUMS_SCHEMA = T.StructType([T.StructField("g", T.StringType()), T.StructField("cluster", T.IntegerType()),
@@ -153,9 +161,10 @@ def _sums_kernel(cents: dict, dims: int, vec: str, group: str):
     return run
 
 
-def lloyd(points: DataFrame, init: Centres, max_iter: int = 300, tol: float = 1e-12,
+def lloyd(points: DataFrame, init: Centres, steps: int | None = None, tol: float = 1e-12,
           vec: str = "vec", group: str = "group") -> tuple[Centres, int]:
-    """Runs Lloyd iterations from ``init``; returns the centres and the
+    """Runs Lloyd iterations from ``init`` until the centres are stable, or
+    for at most ``steps`` iterations when given; returns the centres and the
     number of iterations. ``points`` should be persisted by the caller."""
     centres = init
     n_centres = sum(len(c) for c in centres.by_group.values())
@@ -164,7 +173,9 @@ def lloyd(points: DataFrame, init: Centres, max_iter: int = 300, tol: float = 1e
     dims = centres.dims
     slim = points.select(vec, F.col(group).cast("string").alias(group))
     ship_package(slim.sparkSession)
-    for it in range(1, max_iter + 1):
+    it = 0
+    while steps is None or it < steps:
+        it += 1
         kernel = _sums_kernel(centres.arrays(), dims, vec, group)
         partial = slim.mapInPandas(kernel, _SUMS_SCHEMA)
         zero = F.array_repeat(F.lit(0.0), dims)
@@ -181,23 +192,16 @@ def lloyd(points: DataFrame, init: Centres, max_iter: int = 300, tol: float = 1e
                      for a, b in zip(c_new, c_old)), default=0.0)
         centres = Centres(new, dims)
         if shift <= tol:
-            return centres, it
-    return centres, max_iter
+            break
+    return centres, it
 
 
-def hash_init(points: DataFrame, k: int, seed: int = 0, vec: str = "vec", id_col: str = "id",
-              group: str = "group") -> Centres:
-    """Per group, the k distinct points with the smallest seeded hash of the id."""
+def hash_init(points: DataFrame, k: int, seed: int = 0, vec: str = "vec", id_col: str = "id") -> Centres:
+    """The k distinct points (all, if fewer) with the smallest seeded hash of the id."""
     h = F.xxhash64(F.lit(seed), F.col(id_col))
-    distinct_pts = points.groupBy(group, vec).agg(F.min(h).alias("__h"))
-    w = Window.partitionBy(group).orderBy("__h", vec)
-    chosen = (distinct_pts.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k)
-              .select(F.col(group).cast("string").alias("g"), "__r", vec).collect())
-    by_group: dict = {}
-    for row in sorted(chosen, key=lambda r: (r["g"], r["__r"])):
-        by_group.setdefault(row["g"], []).append(list(row[vec]))
+    chosen = points.groupBy(vec).agg(F.min(h).alias("__h")).orderBy("__h", vec).limit(k).collect()
     dims = len(chosen[0][vec]) if chosen else 0
-    return Centres(by_group, dims)
+    return Centres({"0": [list(r[vec]) for r in chosen]}, dims)
 
 
 _PICK_SCHEMA = T.StructType([T.StructField("g", T.StringType()), T.StructField("key", T.DoubleType()),
@@ -231,7 +235,7 @@ def _pick_kernel(cents: dict, dims: int, vec: str, group: str):
     return run
 
 
-def kmeanspp_init(points: DataFrame, k: int | dict, seed: int = 0, vec: str = "vec",
+def kmeanspp_init(points: DataFrame, k: int | dict, seed: int | Column = 0, vec: str = "vec",
                   id_col: str = "id", group: str = "group") -> Centres:
     """k-means++ seeding for every group at once.
 
@@ -244,12 +248,11 @@ def kmeanspp_init(points: DataFrame, k: int | dict, seed: int = 0, vec: str = "v
     """
     ks = k if isinstance(k, dict) else None
     kmax = max(ks.values()) if ks else k
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
+    h = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
     u = (F.pmod(h, F.lit(1 << 30)).cast("double") + 1.0) / float((1 << 30) + 1)
     slim = points.select(vec, F.col(group).cast("string").alias(group),
-                         F.col(id_col).cast("string").alias("__id"), F.log(u).alias("__logu"))
-    first = (slim.groupBy(group).agg(F.min_by(F.col(vec), F.struct(
-        F.xxhash64(F.lit(seed), F.col("__id")), F.col("__id"))).alias("c")).collect())
+                         F.col(id_col).cast("string").alias("__id"), F.log(u).alias("__logu"), h.alias("__h"))
+    first = slim.groupBy(group).agg(F.min_by(F.col(vec), F.struct("__h", "__id")).alias("c")).collect()
     by_group = {r[group]: [list(r["c"])] for r in first}
     dims = len(first[0]["c"]) if first else 0
     for step in range(1, kmax):
@@ -282,32 +285,60 @@ def mllib_init(points: DataFrame, k: int, seed: int = 0, vec: str = "vec", max_i
 
 @dataclass
 class KMeansResult:
+    """``runner_up`` holds the centres of each group's second best start
+    (those of the best one if there was a single start)."""
     centres: Centres
     iterations: int
     labels: DataFrame  # input columns + cluster + d2
+    runner_up: Centres
+
+
+def _best_starts(pts: DataFrame, k: int | dict, seed: int, starts: int, vec: str, id_col: str,
+                 group: str) -> tuple[Centres, Centres, int]:
+    """Fit every group from several seeded starts in one loop; the best and
+    the second best by inertia."""
+    many = (pts.select(id_col, vec, F.col(group).cast("string").alias("__g"),
+                       F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("__start"))
+            .withColumn("__model", F.concat_ws("|", "__start", "__g")))
+    ks = {f"{s}|{g}": n for g, n in k.items() for s in range(starts)} if isinstance(k, dict) else k
+    init = kmeanspp_init(many, ks, F.col("__start") + seed, vec, id_col, "__model")
+    fitted, iters = lloyd(many, init, vec=vec, group="__model")
+    cost = dict(assign(many, fitted, vec, "__model").groupBy("__model").agg(F.sum("d2")).collect())
+    order: dict[str, list[str]] = {}
+    for name in sorted(fitted.by_group, key=lambda m: (cost[m], m)):
+        order.setdefault(name.split("|", 1)[1], []).append(name)
+    best = Centres({g: fitted.by_group[names[0]] for g, names in order.items()}, fitted.dims)
+    second = Centres({g: fitted.by_group[names[min(1, len(names) - 1)]] for g, names in order.items()}, fitted.dims)
+    return best, second, iters
 
 
 def kmeans(points: DataFrame, k: int | dict, seed: int = 0, init: str | Centres = "k-means++",
-           max_iter: int = 300, vec: str = "vec", id_col: str = "id",
-           group: str | None = None) -> KMeansResult:
+           steps: int | None = None, vec: str = "vec", id_col: str = "id",
+           group: str | None = None, starts: int = 1) -> KMeansResult:
     """Fit k-means on ``points`` (an id, a vector column and optionally a
-    group column) and label every point."""
+    group column) and label every point. ``starts`` > 1 fits each group from
+    that many k-means++ seedings and keeps the one with the lowest inertia."""
     pts = points if group else points.withColumn("group", F.lit("0"))
     gcol = group or "group"
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    if isinstance(init, Centres):
-        start = init
-    elif init == "kmeans||" and group is None:
-        start = mllib_init(pts, k, seed, vec)
-    elif init == "hash":
-        start = hash_init(pts, k, seed, vec, id_col, gcol)
+    cached = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    if starts > 1:
+        centres, second, iters = _best_starts(cached, k, seed, starts, vec, id_col, gcol)
     else:
-        start = kmeanspp_init(pts, k, seed, vec, id_col, gcol)
-    centres, iters = lloyd(pts, start, max_iter, vec=vec, group=gcol)
+        if isinstance(init, Centres):
+            start = init
+        elif init == "kmeans||" and group is None:
+            start = mllib_init(cached, k, seed, vec)
+        elif init == "hash" and group is None:
+            start = hash_init(cached, k, seed, vec, id_col)
+        else:
+            start = kmeanspp_init(cached, k, seed, vec, id_col, gcol)
+        centres, iters = lloyd(cached, start, steps, vec=vec, group=gcol)
+        second = centres
+    cached.unpersist()
     labels = assign(pts, centres, vec, gcol)
     if group is None:
         labels = labels.drop("group")
-    return KMeansResult(centres, iters, labels)
+    return KMeansResult(centres, iters, labels, second)
 
 
 def centres_table(spark: SparkSession, centres: Centres, names: list[str]) -> DataFrame:

@@ -1,15 +1,15 @@
 """Ward agglomerative clustering in two stages.
 
 Exact Ward needs all pairwise distances, which does not scale. Spark first
-reduces the rows to at most ``max_leaves`` weighted summaries (count and
-centroid): by grouping when there are that few distinct points, which keeps
-the result exact, otherwise by k-means with that many centres, which makes
-it an approximation. The summaries are merged bottom-up with the Ward
-criterion (Lance-Williams update on squared merge heights, so a summary of
-n identical rows behaves exactly like those n rows); this step is bounded by
-``max_leaves``, not by the data. The merge tree is cut at the wanted number
-of clusters and every row is labelled through its summary with a broadcast
-join of that bounded table.
+puts the rows into at most ``max_leaves`` leaves: equal points share a leaf,
+and the leaves are the cells of that many seeded distinct points, refined by
+``steps`` k-means steps. With no more distinct points than leaves, each is a
+leaf of its own and the result is exact; ``within_ss`` tells how much
+variation the leaves hide otherwise. The leaves are merged bottom-up with the
+Ward criterion (Lance-Williams update on squared merge heights, so a leaf of
+n rows at one point behaves exactly like those n rows); this step is bounded
+by ``max_leaves``, not by the data. The merge tree is cut at the wanted number
+of clusters and every row is labelled through its leaf.
 
 Merge heights follow the usual convention: merging clusters a and b costs
 sqrt(2 n_a n_b / (n_a + n_b)) * |c_a - c_b|.
@@ -23,9 +23,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .kmeans import kmeans
 
 MAX_LEAVES = 1000
+REFINING_STEPS = 20
 
 
 @dataclass
@@ -92,42 +94,46 @@ def ward_merge(counts: np.ndarray, centroids: np.ndarray) -> WardTree:
     return WardTree(counts, centroids, merges)
 
 
-def summarise(points: DataFrame, vec: str, id_col: str, max_leaves: int = MAX_LEAVES,
-              seed: int = 0) -> tuple[DataFrame, np.ndarray, np.ndarray, bool]:
-    """(id -> leaf) table, leaf counts, leaf centroids, and whether exact."""
-    distinct = points.groupBy(vec).agg(F.count(F.lit(1)).alias("n"))
-    few = distinct.limit(max_leaves + 1).count() <= max_leaves
-    if few:
-        rows = distinct.orderBy(vec).collect()
-        cents = np.array([r[vec] for r in rows], dtype=float)
-        counts = np.array([r["n"] for r in rows])
-        leaf_of = points.sparkSession.createDataFrame(
-            [(list(map(float, r[vec])), i) for i, r in enumerate(rows)], f"{vec} array<double>, leaf int")
-        mapping = points.join(F.broadcast(leaf_of), vec).select(id_col, "leaf")
-        return mapping, counts, cents, True
-    res = kmeans(points.select(id_col, vec), max_leaves, seed=seed, init="hash", max_iter=20, id_col=id_col)
-    labels = res.labels.select(id_col, F.col("cluster").alias("leaf"))
-    stats = dict((r["leaf"], r["n"]) for r in labels.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect())
-    cents_all = res.centres.single()
-    keep = sorted(stats)
-    remap = {old: new for new, old in enumerate(keep)}
-    counts = np.array([stats[i] for i in keep])
-    cents = np.array([cents_all[i] for i in keep], dtype=float)
-    mapping = labels.withColumn("leaf", F.element_at(
-        F.create_map(*[x for o, nw in remap.items() for x in (F.lit(o), F.lit(nw))]), F.col("leaf")))
-    return mapping, counts, cents, False
+def to_leaves(points: DataFrame, vec: str = "vec", id_col: str = "id", max_leaves: int = MAX_LEAVES,
+              steps: int = REFINING_STEPS, seed: int = 0) -> DataFrame:
+    """(id, vec, leaf) for every point."""
+    fit = kmeans(points.select(id_col, vec), max_leaves, seed=seed, init="hash", steps=steps, vec=vec, id_col=id_col)
+    return fit.labels.select(id_col, vec, F.col("cluster").alias("leaf"))
+
+
+def leaf_summary(leaves: DataFrame, dims: int, vec: str = "vec") -> DataFrame:
+    """(leaf, n, centroid): one row per leaf that holds rows."""
+    return leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"),
+                                      F.array(*[F.avg(F.col(vec)[i]) for i in range(dims)]).alias("centroid"))
+
+
+def merge_leaves(summary: DataFrame) -> tuple[list[int], WardTree]:
+    """The leaf numbers in tree order, and the merge tree over them."""
+    rows = summary.orderBy("leaf").collect()  # at most max_leaves rows
+    tree = ward_merge(np.array([r["n"] for r in rows]), np.array([r["centroid"] for r in rows], dtype=float))
+    return [r["leaf"] for r in rows], tree
+
+
+def leaf_clusters(spark: SparkSession, numbers: list[int], tree: WardTree, k: int) -> DataFrame:
+    """(leaf, cluster) for the tree cut into k clusters."""
+    return spark.createDataFrame([(leaf, int(c)) for leaf, c in zip(numbers, tree.cut(k))], "leaf int, cluster int")
 
 
 def ward(points: DataFrame, k: int, vec: str = "vec", id_col: str = "id",
-         max_leaves: int = MAX_LEAVES) -> tuple[DataFrame, WardTree, bool]:
-    """Label every point with one of k Ward clusters; returns the labels,
-    the merge tree and whether the result is exact."""
-    mapping, counts, cents, exact = summarise(points, vec, id_col, max_leaves)
-    tree = ward_merge(counts, cents)
-    leaf_cluster = tree.cut(k)
-    spark: SparkSession = points.sparkSession
-    lc = spark.createDataFrame([(i, int(c)) for i, c in enumerate(leaf_cluster)], "leaf int, cluster int")
-    return mapping.join(F.broadcast(lc), "leaf").select(id_col, "cluster"), tree, exact
+         max_leaves: int = MAX_LEAVES) -> tuple[DataFrame, WardTree]:
+    """Label every point with one of k Ward clusters; returns the labels and the merge tree."""
+    leaves = cut_lineage(to_leaves(points, vec, id_col, max_leaves))
+    numbers, tree = merge_leaves(leaf_summary(leaves, len(leaves.first()[vec]), vec))
+    clusters = leaf_clusters(points.sparkSession, numbers, tree, k)
+    return leaves.join(F.broadcast(clusters), "leaf").select(id_col, "cluster"), tree
+
+
+def within_ss(points: DataFrame, by: list[str], dims: int, vec: str = "vec") -> float:
+    """Sum over all points of the squared distance to the mean of their group."""
+    stats = points.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                    *[F.var_pop(F.col(vec)[i]).alias(f"v{i}") for i in range(dims)])
+    total = sum((F.col(f"v{i}") for i in range(1, dims)), F.col("v0"))
+    return stats.agg(F.sum(total * F.col("n"))).first()[0] or 0.0
 
 
 def linkage_table(spark: SparkSession, tree: WardTree, top: int | None = None) -> DataFrame:

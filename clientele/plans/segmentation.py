@@ -12,21 +12,24 @@ import datetime as dt
 import json
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics
-from ..operators.kmeans import Centres, assign, kmeans, vector
-from ..operators.preprocess import (ScalerModel, fit_mode_imputer, fit_scaler, learn_categories,
+from ..operators.kmeans import Centres, assign, centres_table, kmeans, vector
+from ..operators.preprocess import (ScalerModel, fit_mode_imputer, fit_scaler, learn_categories, load_json,
                                     model_path, one_hot, ordinal_encode, save_json)
 from ..operators.relational import sample_split
+from ..session import cut_lineage
+from ..sources.storage import is_written
 from .features import (PERSON, SEGMENT_FEATURES, THREE_FEATURES, default_reference_date,
                        features_stage, rfm_snapshot)
 from .order_fact import clean_fact_stage
 from .workspace import Workspace
 
 Z_FEATURES = tuple(f"z_{f}" for f in SEGMENT_FEATURES)
+# k-means seedings per fit; the one with the lowest inertia is kept.
+STARTS = 4
 CATEGORICAL = ("customer_state", "prefered_product_category_name", "prefered_payment_type")
 SEED = 0
 
@@ -40,7 +43,7 @@ def standardize(features: DataFrame, cols=SEGMENT_FEATURES) -> tuple[DataFrame,
 
 def fit_kmeans(scaled: DataFrame, zcols, k: int, seed: int = SEED):
     pts = scaled.select(PERSON, vector(list(zcols)).alias("vec"))
-    return kmeans(pts, k, seed=seed, id_col=PERSON)
+    return kmeans(pts, k, seed=seed, id_col=PERSON, starts=STARTS)
 
 
 def scaled_stage(ws: Workspace) -> DataFrame:
@@ -135,13 +138,21 @@ def segment_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(feats.join(seg, PERSON))
 
 
+def three_feature_points(ws: Workspace) -> DataFrame:
+    scaled, _ = standardize(features_stage(ws), THREE_FEATURES)
+    return scaled.select(PERSON, vector([f"z_{f}" for f in THREE_FEATURES]).alias("vec"))
+
+
+def three_features_stage(ws: Workspace, k: int = 4) -> DataFrame:
+    """(customer_unique_id, cluster) by order count, recency and total spend, written."""
+    return ws.stage(f"segments_three_features_k{k}", lambda: kmeans(
+        three_feature_points(ws), k, seed=SEED, id_col=PERSON, starts=STARTS).labels.select(PERSON, "cluster"))
+
+
 def kmeans_three_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments by order count, recency and total spend."""
     ws = Workspace.of(spark, data_dir)
-    feats = features_stage(ws)
-    scaled, _ = standardize(feats, THREE_FEATURES)
-    res = fit_kmeans(scaled, [f"z_{f}" for f in THREE_FEATURES], 4)
-    return feats.select(PERSON, *THREE_FEATURES).join(res.labels.select(PERSON, "cluster"), PERSON)
+    return features_stage(ws).select(PERSON, *THREE_FEATURES).join(three_features_stage(ws), PERSON)
 
 
 def state_codes(feats: DataFrame) -> DataFrame:
@@ -151,38 +162,43 @@ def state_codes(feats: DataFrame) -> DataFrame:
     return ordinal_encode(filled, "customer_state", "state_code").select(PERSON, "customer_state", "state_code")
 
 
+def state_points(ws: Workspace) -> DataFrame:
+    return scaled_stage(ws).join(state_codes(features_stage(ws)), PERSON).select(
+        PERSON, vector([*Z_FEATURES, "state_code"]).alias("vec"))
+
+
+def state_segments_stage(ws: Workspace, k: int = 4) -> DataFrame:
+    """(customer_unique_id, cluster) by the four scaled features and the region code, written."""
+    return ws.stage(f"segments_with_state_k{k}", lambda: kmeans(
+        state_points(ws), k, seed=SEED, id_col=PERSON, starts=STARTS).labels.select(PERSON, "cluster"))
+
+
 def kmeans_with_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments on the four scaled features plus the unscaled ordinal
     region code (which, unscaled, weighs heavily in the distance)."""
     ws = Workspace.of(spark, data_dir)
     feats = features_stage(ws)
-    codes = state_codes(feats)
-    scaled = scaled_stage(ws).join(codes, PERSON)
-    pts = scaled.select(PERSON, vector(list(Z_FEATURES) + ["state_code"]).alias("vec"))
-    res = kmeans(pts, 4, seed=SEED, id_col=PERSON)
-    return (feats.select(PERSON, *SEGMENT_FEATURES).join(res.labels.select(PERSON, "cluster"), PERSON)
-            .join(codes, PERSON)
+    return (feats.select(PERSON, *SEGMENT_FEATURES).join(state_segments_stage(ws), PERSON)
+            .join(state_codes(feats), PERSON)
             .select(PERSON, *SEGMENT_FEATURES, "cluster", "customer_state", "state_code"))
 
 
 def kmeans_sweep_job(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 15,
-                     exact_limit: int = 20_000) -> DataFrame:
+                     min_anchors: int = 2000) -> DataFrame:
     """Inertia, silhouette and Davies-Bouldin for k = k_min..k_max. All k
-    are fitted together as groups of one Lloyd loop; the silhouette of all
-    labelings comes from one distance pass, exact up to ``exact_limit``
-    persons and estimated from a hash sample of anchors beyond."""
+    are fitted together as groups of one Lloyd loop. The silhouettes of all
+    labelings come from one distance pass from a seeded sample of
+    ``min_anchors`` or slightly more persons; ``n_anchors`` tells how many."""
     ws = Workspace.of(spark, data_dir)
-    pts = points_stage(ws).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points_stage(ws)
     ks = list(range(k_min, k_max + 1))
     grouped = pts.withColumn("group", F.explode(F.array(*[F.lit(str(k)) for k in ks])))
-    res = kmeans(grouped, {str(k): k for k in ks}, seed=SEED, id_col=PERSON, group="group")
-    labels = res.labels.persist(StorageLevel.MEMORY_AND_DISK)
+    labels = cut_lineage(kmeans(grouped, {str(k): k for k in ks}, seed=SEED, id_col=PERSON, group="group").labels)
     inertias = dict(labels.groupBy("group").agg(F.sum("d2")).collect())
     wide = labels.groupBy(PERSON).pivot("group", [str(k) for k in ks]).agg(F.first("cluster"))
-    wide = wide.select(PERSON, *[F.col(str(k)).alias(f"k{k}") for k in ks]).join(pts, PERSON)
-    n = pts.count()
-    anchors = None if n <= exact_limit else metrics.anchor_sample(wide, PERSON)
-    n_anchors = n if anchors is None else anchors.count()
+    wide = cut_lineage(wide.select(PERSON, *[F.col(str(k)).alias(f"k{k}") for k in ks]).join(pts, PERSON))
+    anchors = metrics.anchor_sample(wide, PERSON, min_anchors)
+    n_anchors = anchors.count()
     sil = metrics.silhouette_means(wide, "vec", [f"k{k}" for k in ks], PERSON, anchors)
     rows = []
     for k in ks:
@@ -192,6 +208,25 @@ def kmeans_sweep_job(spark: SparkSession, data_dir: str, k_min: int = 2, k_max:
                                        "davies_bouldin double, n_anchors bigint")
 
 
+def fast_fit_quality_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Clusters and inertia of MLlib's k-means ('fast') and of the fit whose
+    result does not depend on row order or partitions ('reproducible')."""
+    ws = Workspace.of(spark, data_dir)
+    pts = points_stage(ws)
+    both = []
+    for name, init, steps in (("fast", "kmeans||", 0), ("reproducible", "k-means++", None)):
+        fit = kmeans(pts, k, seed=SEED, init=init, steps=steps, id_col=PERSON)
+        centres = centres_table(spark, fit.centres, [f"centre_{f}" for f in SEGMENT_FEATURES]).drop("group")
+        members = fit.labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("within_ss"))
+        both.append(centres.join(members, "cluster", "left").withColumn("fit", F.lit(name)))
+    rows = cut_lineage(both[0].unionByName(both[1]).fillna(0, ["size", "within_ss"]))
+    inertia = rows.groupBy("fit").agg(F.sum("within_ss").alias("inertia"))
+    base = inertia.filter("fit = 'reproducible'").first()["inertia"]
+    per_fit = inertia.withColumn("excess", F.try_divide(F.col("inertia"), F.lit(base)) - 1)
+    return rows.join(F.broadcast(per_fit), "fit").select(
+        "fit", "cluster", "size", *[f"centre_{f}" for f in SEGMENT_FEATURES], "within_ss", "inertia", "excess")
+
+
 def half_sample_customers_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     feats = features_stage(Workspace.of(spark, data_dir)).select(PERSON)
     return sample_split(feats, PERSON, seed).select(PERSON, "half")
@@ -220,14 +255,36 @@ def ordinal_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- fitted at a date
 
-def fit_at(clean: DataFrame, reference_date: dt.datetime, k: int = 5, seed: int = SEED):
-    """Snapshot at the date, mean imputation, scaling and k-means: the
-    fitted scaler, centres and labelled snapshot."""
-    snap = rfm_snapshot(clean, reference_date)
-    scaler = fit_scaler(snap, SEGMENT_FEATURES)
-    scaled = scaler.transform(snap, keep=[PERSON])
-    res = fit_kmeans(scaled, Z_FEATURES, k, seed)
-    return snap, scaler, res
+def stamp(moment: dt.datetime) -> str:
+    return moment.strftime("%Y%m%dT%H%M%S%f")
+
+
+def store_model(ws: Workspace, name: str, fitted_at: dt.datetime, scaler: ScalerModel, centres: list) -> None:
+    save_json(ws.spark, model_path(ws.root, name), json.dumps(
+        {"reference_date": fitted_at.isoformat(), "scaler": json.loads(scaler.to_json()), "centres": centres}))
+
+
+def stored_model(ws: Workspace, reference_date: dt.datetime, k: int = 5) -> tuple[ScalerModel, list[list[float]]]:
+    """The scaler and centres stored for the snapshot at ``reference_date``,
+    read back from storage; fitted and stored first if there are none."""
+    name = f"segmentation_{stamp(reference_date)}_k{k}"
+    if not is_written(ws.spark, model_path(ws.root, name)):
+        snap = rfm_snapshot(clean_fact_stage(ws), reference_date)
+        scaler = fit_scaler(snap, SEGMENT_FEATURES)
+        fit = fit_kmeans(scaler.transform(snap, keep=[PERSON]), Z_FEATURES, k)
+        store_model(ws, name, reference_date, scaler, fit.centres.single())
+    model = json.loads(load_json(ws.spark, model_path(ws.root, name)))
+    return ScalerModel.from_json(json.dumps(model["scaler"])), model["centres"]
+
+
+def predict_frozen(snapshot: DataFrame, scaler: ScalerModel, centres: list[list[float]],
+                   keep: tuple[str, ...] = (PERSON,)) -> DataFrame:
+    """Segment of each person of a snapshot under a frozen scaler and
+    centres, and the distance to its centre in scaled space."""
+    scaled = scaler.transform(snapshot, keep=keep)
+    pts = scaled.select(*keep, vector(list(Z_FEATURES)).alias("vec"), F.lit("0").alias("group"))
+    return assign(pts, Centres({"0": centres}, len(Z_FEATURES))).select(
+        *keep, "cluster", F.sqrt("d2").alias("distance"))
 
 
 def fit_segmentation_job(spark: SparkSession, data_dir: str,
@@ -235,13 +292,10 @@ def fit_segmentation_job(spark: SparkSession, data_dir: str,
     """One row per cluster: size and centre in raw units (mean of the
     members after imputation). Scaler and centres are stored as a model."""
     ws = Workspace.of(spark, data_dir)
-    clean = clean_fact_stage(ws)
     ref = reference_date or default_reference_date(ws)
-    snap, scaler, res = fit_at(clean, ref, k)
-    save_json(spark, model_path(ws.root, "fit_segmentation"),
-              json.dumps({"reference_date": ref.isoformat(), "scaler": json.loads(scaler.to_json()),
-                          "centres": res.centres.single()}))
-    imputed = scaler.impute(snap).join(res.labels.select(PERSON, "cluster"), PERSON)
+    scaler, centres = stored_model(ws, ref, k)
+    snap = rfm_snapshot(clean_fact_stage(ws), ref)
+    imputed = scaler.impute(snap).join(predict_frozen(snap, scaler, centres), PERSON)
     return imputed.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
         *[F.avg(f).alias(f"centre_{f}") for f in SEGMENT_FEATURES])
@@ -259,8 +313,20 @@ def frozen_preprocessor_apply_job(spark: SparkSession, data_dir: str,
     return scaler.transform(rfm_snapshot(clean, later), keep=[PERSON])
 
 
-def predict_frozen(snapshot: DataFrame, scaler: ScalerModel, centres: list[list[float]]) -> DataFrame:
-    """Segment of each person of a snapshot under a frozen scaler and centres."""
-    scaled = scaler.transform(snapshot, keep=[PERSON])
-    pts = scaled.select(PERSON, vector(list(Z_FEATURES)).alias("vec"), F.lit("0").alias("group"))
-    return assign(pts, Centres({"0": centres}, len(Z_FEATURES))).select(PERSON, "cluster")
+def score_with_stored_model_job(spark: SparkSession, data_dir: str,
+                                reference_date: dt.datetime | None = None,
+                                later_date: dt.datetime | None = None) -> DataFrame:
+    """Segment of every person known at ``later_date`` under the model stored
+    for ``reference_date``, written. ``is_new`` marks persons whose first
+    order came after the model was fitted."""
+    ws = Workspace.of(spark, data_dir)
+    ref = reference_date or default_reference_date(ws)
+    later = later_date or ref + dt.timedelta(days=28)
+    scaler, centres = stored_model(ws, ref)
+
+    def build() -> DataFrame:
+        clean = clean_fact_stage(ws)
+        known = rfm_snapshot(clean, ref).select(PERSON, F.lit(False).alias("is_new"))
+        scored = predict_frozen(rfm_snapshot(clean, later), scaler, centres).join(known, PERSON, "left")
+        return scored.select(PERSON, "cluster", "distance", F.coalesce("is_new", F.lit(True)).alias("is_new"))
+    return ws.stage(f"scores_{stamp(ref)}_at_{stamp(later)}", build)

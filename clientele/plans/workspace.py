@@ -7,8 +7,9 @@ later stages, the way the jobs hand off in production. Reading a written
 table also cuts the lineage, so a lost executor recomputes from that table,
 not from the raw exports.
 
-Stages are keyed by the input folder, the files in it and the stage's
-parameters; ``refresh=True`` rebuilds them.
+Stages are keyed by the input folder, the files of its raw tables and the
+stage's parameters. The files are listed anew for every job, so changed inputs
+lead to new stages, also within a session. ``refresh=True`` rebuilds them.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import warehouse_root
+from ..sources.schemas import RAW_SCHEMAS
+from ..sources.storage import files_digest, is_written
 from ..sources.tables import read_raw, table_path, write_table
 
-_MEMO: dict[tuple[int, str], "Workspace"] = {}
+_MEMO: dict[tuple[str, str], "Workspace"] = {}
 _R = TypeVar("_R")
 
 # Independent fits of a sweep run as concurrent Spark jobs; the scheduler
@@ -44,6 +47,10 @@ def run_concurrently(tasks: Iterable[Callable[[], _R]], workers: int = CONCURREN
         return list(pool.map(lambda t: t(), tasks))
 
 
+def short_hash(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, refresh: bool = False):
         self.spark = spark
@@ -53,26 +60,27 @@ class Workspace:
         self._built: set[str] = set()
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
-        self.root = os.path.join(warehouse_root(spark), "stages", self._fingerprint())
+        self.root = self._stage_root(spark, self.data_dir)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        """One workspace per session, input folder and warehouse."""
-        key = (id(spark), f"{warehouse_root(spark)}|{data_dir.rstrip('/')}")
+        """One workspace per application, warehouse and state of the input."""
+        key = (spark.sparkContext.applicationId, cls._stage_root(spark, data_dir.rstrip("/")))
         ws = _MEMO.get(key)
         if ws is None:
             ws = _MEMO[key] = cls(spark, data_dir)
         return ws
 
-    def _fingerprint(self) -> str:
-        h = hashlib.sha1(os.path.abspath(self.data_dir).encode())
-        try:
-            for name in sorted(os.listdir(self.data_dir)):
-                st = os.stat(os.path.join(self.data_dir, name))
-                h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-        except OSError:
-            pass  # not a local folder: key by path only
-        return h.hexdigest()[:16]
+    @staticmethod
+    def _stage_root(spark: SparkSession, data_dir: str) -> str:
+        digest = files_digest(spark, [table_path(data_dir, name) for name in RAW_SCHEMAS])
+        return os.path.join(warehouse_root(spark), "stages", short_hash(f"{data_dir}|{digest}"))
+
+    @staticmethod
+    def stream_root(spark: SparkSession, data_dir: str, stream: str) -> str:
+        """Folder of a named stream's state and checkpoint. It depends on the
+        input's path only, so a restart finds it after new files arrived."""
+        return os.path.join(warehouse_root(spark), "streams", short_hash(data_dir.rstrip("/")), stream)
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -96,7 +104,7 @@ class Workspace:
         if name in self._frames:
             return self._frames[name]
         path = self.path(name)
-        done = os.path.exists(os.path.join(path, "_SUCCESS"))
+        done = is_written(self.spark, path)
         if self.refresh and name not in self._built:
             done = False
         if not done:
@@ -105,6 +113,3 @@ class Workspace:
         df = self.spark.read.parquet(path)
         self._frames[name] = df
         return df
-
-    def has_raw(self, name: str) -> bool:
-        return os.path.exists(table_path(self.data_dir, name))

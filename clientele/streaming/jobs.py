@@ -6,46 +6,46 @@ Sources are the raw exports read as file streams (one stream per table,
 unioned by name, each row tagged with its table). Every micro-batch is
 handled by ``foreachBatch``:
 
-1. its rows are appended to a raw store, one folder per (table, batch id),
-   replaced whole when a batch is replayed after a restart, so nothing is
-   counted twice;
+1. its rows are added to raw stores, which are split into hash buckets of the
+   key they are looked up by (``stores.RawStore``);
 2. the keys the batch touches are found (its orders, plus the orders whose
    reviews share a review id with them, since the review kept for an order
    depends on those);
-3. only those keys are recomputed from the store with the same batch
-   functions as the full pipeline, so late rows update the rows they belong
-   to and the final state equals the batch result whatever the batch sizes;
-4. the results are upserted into a state table partitioned by a hash bucket
-   of the key: only touched buckets are rewritten (dynamic partition
-   overwrite), after the new bucket contents are checkpointed.
-
-The stream's own checkpoint (in the warehouse folder) makes a restart resume
-after the last committed batch.
+3. only those keys are recomputed, from their buckets of the stores, with the
+   same batch functions as the full pipeline, so late rows update the rows
+   they belong to and the final state equals the batch result whatever the
+   batch sizes;
+4. the results go to a state table (``stores.StateTable``), which writes new
+   versions of the touched buckets only.
+
+All of it lies in a folder named after the stream and its input path. A
+restart, also in a new process and after more files arrived, resumes there
+after the last committed batch; a batch stopped halfway is repeated from the
+versions before it.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.scalars import epoch_micros, money_sum
-from ..operators.kmeans import Centres, assign, vector
-from ..operators.preprocess import ScalerModel, load_json, model_path
 from ..plans.features import PERSON, SEGMENT_FEATURES
-from ..plans.order_fact import (build_order_fact, clean_order_fact, dedup_reviews,
+from ..plans.order_fact import (CLEAN_COLUMNS, build_order_fact, clean_order_fact, dedup_reviews,
                                 payment_rollup)
+from ..plans.segmentation import default_reference_date, predict_frozen, stored_model
 from ..plans.workspace import Workspace
-from ..session import checkpoint_root
+from ..session import cut_lineage
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.tables import conform, table_path
+from ..sources.storage import is_folder
+from ..sources.tables import conform, nan_to_null, read_raw, table_path
+from .stores import RawStore, StateTable
 
-BUCKETS = 16
 
-
-# ----------------------------------------------------------------- sources and stores
+# ----------------------------------------------------------------- sources
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A raw table as a file stream: ``<source_dir>/<name>.parquet`` may be a
@@ -53,11 +53,11 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_trig
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
-    return conform(df, RAW_SCHEMAS[name]).withColumn("_table", F.lit(name))
+    return nan_to_null(conform(df, RAW_SCHEMAS[name])).withColumn("_table", F.lit(name))
 
 
 def tagged_union(streams: list[DataFrame]) -> DataFrame:
@@ -67,74 +67,35 @@ def tagged_union(streams: list[DataFrame]) -> DataFrame:
     return out
 
 
-class RawStore:
-    """Append-only raw rows per table, one folder per batch id."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def append(self, batch: DataFrame, name: str, batch_id: int) -> None:
-        cols = [f.name for f in RAW_SCHEMAS[name].fields]
-        rows = batch.filter(F.col("_table") == name).select(*cols)
-        rows.write.mode("overwrite").parquet(os.path.join(self.root, name, f"batch={batch_id}"))
-
-    def read(self, name: str) -> DataFrame:
-        path = os.path.join(self.root, name)
-        schema = RAW_SCHEMAS[name]
-        if not os.path.isdir(path):
-            return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.parquet(path), schema)
-
-
-def upsert(spark: SparkSession, path: str, key: str, touched: DataFrame, rows: DataFrame) -> None:
-    """Replace the rows of the touched keys (deleting those with no new row)
-    in a table partitioned by a hash bucket of the key."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
-    rows = rows.withColumn("_bucket", bucket)
-    touched = touched.select(key).distinct().withColumn("_bucket", bucket)
-    if os.path.isdir(path):
-        old = spark.read.parquet(path)
-        keep = (old.join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
-                .join(touched.select(key), key, "left_anti"))
-        new = keep.unionByName(rows.select(*keep.columns))
-    else:
-        new = rows
-    # One empty marker row (NULL key) per touched bucket, so a bucket whose
-    # keys were all deleted is still rewritten; readers skip NULL keys.
-    markers = touched.select("_bucket").distinct().select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema.fields if f.name != "_bucket"],
-        "_bucket")
-    new = new.filter(F.col(key).isNotNull()).unionByName(markers)
-    checkpoint_root(spark)
-    # Materialise before writing: the bucket folders being replaced are also read.
-    new = new.checkpoint(eager=True)
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
-
-
-def read_state(spark: SparkSession, path: str, columns) -> DataFrame:
-    """The current rows of a state table (bucket markers skipped)."""
-    return spark.read.parquet(path).filter(F.col(columns[0]).isNotNull()).select(*columns)
-
-
-def _touched_orders(store: RawStore, batch: DataFrame) -> DataFrame:
-    """Orders in the batch, plus orders whose reviews share a review id with
-    a review of those orders."""
-    direct = batch.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-    reviews = store.read("order_reviews").select("review_id", "order_id")
-    ids = reviews.join(direct, "order_id", "left_semi").select("review_id").distinct()
-    linked = reviews.join(ids, "review_id", "left_semi").select("order_id")
-    return direct.unionByName(linked).distinct()
-
-
-def _review_scope(store: RawStore, orders: DataFrame) -> DataFrame:
-    """All reviews needed to decide the kept review of ``orders``: theirs and
-    those sharing a review id with them."""
-    reviews = store.read("order_reviews")
-    own = reviews.join(orders, "order_id", "left_semi")
-    ids = own.select("review_id").distinct()
-    sharing_orders = reviews.join(ids, "review_id", "left_semi").select("order_id").distinct()
-    return reviews.join(sharing_orders, "order_id", "left_semi")
+class OrderStores:
+    """Raw rows of the streamed tables, each by the keys it is looked up by."""
+
+    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...]):
+        self.names = names
+        self.by_order = {n: RawStore(spark, os.path.join(root, "raw", n), "order_id", RAW_SCHEMAS[n]) for n in names}
+        self.by_review = RawStore(spark, os.path.join(root, "raw", "reviews_by_id"), "review_id",
+                                  RAW_SCHEMAS["order_reviews"])
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        for name in self.names:
+            rows = batch.filter(F.col("_table") == name)
+            self.by_order[name].add(rows, batch_id)
+            if name == "order_reviews":
+                self.by_review.add(rows, batch_id)
+
+    def sharing_reviews(self, orders: DataFrame) -> DataFrame:
+        """The given orders, and those whose reviews share a review id with a review of theirs."""
+        ids = self.by_order["order_reviews"].rows_of(orders).select("review_id").distinct()
+        linked = self.by_review.rows_of(cut_lineage(ids)).select("order_id")
+        return cut_lineage(orders.unionByName(linked).distinct())
+
+    def reviews_deciding(self, orders: DataFrame) -> DataFrame:
+        """All reviews needed to decide which review each of ``orders`` keeps."""
+        return self.by_order["order_reviews"].rows_of(self.sharing_reviews(orders))
+
+
+def _orders_in(batch: DataFrame) -> DataFrame:
+    return cut_lineage(batch.filter(F.col("order_id").isNotNull()).select("order_id").distinct())
 
 
 def _run(query_df: DataFrame, handler, checkpoint: str) -> None:
@@ -145,13 +106,12 @@ def _run(query_df: DataFrame, handler, checkpoint: str) -> None:
 
 # ----------------------------------------------------------------- person RFM (+ scoring)
 
-def rfm_of(orders: DataFrame, accounts: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def rfm_of(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per person the four segmentation features over the orders the
     cleaning keeps (paid, and delivered ones dated)."""
-    o = orders.join(accounts.select("customer_id", PERSON), "customer_id", "left")
     p = payment_rollup(payments).select("order_id", "nb_payments", "total_payment_value")
     r = dedup_reviews(reviews).select("order_id", "review_score")
-    fact = o.join(p, "order_id").join(r, "order_id", "left")
+    fact = orders.join(p, "order_id").join(r, "order_id", "left")
     undated = ((F.col("order_status") == "delivered")
                & (F.col("order_delivered_carrier_date").isNull() | F.col("order_delivered_customer_date").isNull()))
     kept = fact.filter(~F.coalesce(undated, F.lit(False)) & F.col(PERSON).isNotNull())
@@ -165,105 +125,82 @@ def rfm_of(orders: DataFrame, accounts: DataFrame, payments: DataFrame, reviews:
 RFM_COLUMNS = (PERSON, "nb_orders", "last_order_time", "mean_review_score", "total_payment_value")
 
 
-def customer_rfm_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, out_root: str,
-                        scorer=None) -> str:
+def customer_rfm_stream(spark: SparkSession, source_dir: str, out_root: str, scorer=None) -> tuple[StateTable, StateTable]:
     """Runs the RFM stream until the available input is consumed; returns
-    the state path. ``scorer`` (scaler, centres) also keeps each touched
-    person's frozen segment in ``<out_root>/scores``."""
-    store = RawStore(spark, os.path.join(out_root, "raw"))
-    state = os.path.join(out_root, "state")
-    scores = os.path.join(out_root, "scores")
+    the tables of features and of segments. ``scorer`` (scaler, centres) keeps
+    each touched person's frozen segment in the second one."""
     names = ("purchase_orders", "order_payments", "order_reviews")
-    stream = tagged_union([stream_table(spark, source_dir, n) for n in names])
-    acc = accounts.select("customer_id", PERSON)
+    stores = OrderStores(spark, out_root, names)
+    schema = StructType([*RAW_SCHEMAS["purchase_orders"].fields, StructField(PERSON, StringType())])
+    by_person = RawStore(spark, os.path.join(out_root, "raw", "orders_by_person"), PERSON, schema)
+    state = StateTable(spark, os.path.join(out_root, "state"), PERSON)
+    scores = StateTable(spark, os.path.join(out_root, "scores"), PERSON)
+    acc = read_raw(spark, source_dir, "customer_accounts").select("customer_id", PERSON)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for n in names:
-            store.append(batch, n, batch_id)
-        orders = store.read("purchase_orders")
-        touched_orders = _touched_orders(store, batch)
+        stores.add(batch, batch_id)
+        by_person.add(batch.filter("_table = 'purchase_orders'").join(acc, "customer_id"), batch_id)
         # Persons of the touched orders; all their orders are recomputed.
-        persons = (orders.join(touched_orders, "order_id", "left_semi").join(acc, "customer_id")
-                   .select(PERSON).distinct())
-        their_orders = orders.join(acc, "customer_id").join(persons, PERSON, "left_semi").drop(PERSON)
-        ids = their_orders.select("order_id")
-        rfm = rfm_of(their_orders, acc, store.read("order_payments").join(ids, "order_id", "left_semi"),
-                     _review_scope(store, ids))
-        upsert(spark, state, PERSON, persons, rfm)
+        touched = stores.by_order["purchase_orders"].rows_of(stores.sharing_reviews(_orders_in(batch)))
+        persons = cut_lineage(touched.join(acc, "customer_id").select(PERSON).filter(F.col(PERSON).isNotNull()).distinct())
+        orders = cut_lineage(by_person.rows_of(persons))
+        ids = orders.select("order_id").distinct()
+        rfm = cut_lineage(rfm_of(orders, stores.by_order["order_payments"].rows_of(ids), stores.reviews_deciding(ids)))
+        state.replace(persons, rfm, batch_id)
         if scorer is not None:
-            scaler, centres = scorer
-            z = scaler.transform(rfm, keep=[PERSON, *SEGMENT_FEATURES])
-            pts = z.select(PERSON, *SEGMENT_FEATURES, vector([f"z_{f}" for f in SEGMENT_FEATURES]).alias("vec"),
-                           F.lit("0").alias("group"))
-            lab = assign(pts, Centres({"0": centres}, len(SEGMENT_FEATURES))).select(
-                PERSON, *SEGMENT_FEATURES, "cluster")
-            upsert(spark, scores, PERSON, persons, lab)
+            labels = predict_frozen(rfm, *scorer).select(PERSON, "cluster")
+            scores.replace(persons, rfm.select(PERSON, *SEGMENT_FEATURES).join(labels, PERSON), batch_id)
         batch.unpersist()
 
-    _run(stream, handle, os.path.join(out_root, "checkpoint"))
-    return state
+    _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
+    return state, scores
 
 
 def stream_customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.of(spark, data_dir)
-    out = os.path.join(ws.root, "streams", "customer_rfm")
-    state = customer_rfm_stream(spark, data_dir, ws.raw("customer_accounts"), out)
-    return read_state(spark, state, RFM_COLUMNS)
+    state, _ = customer_rfm_stream(spark, data_dir, Workspace.stream_root(spark, data_dir, "customer_rfm"))
+    return state.read().select(*RFM_COLUMNS)
 
 
 def streaming_segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's segment under the stored five-segment model, kept
     current as orders, payments and reviews stream in."""
-    from ..plans.segmentation import segments_stage
     ws = Workspace.of(spark, data_dir)
-    segments_stage(ws)
-    model = json.loads(load_json(spark, model_path(ws.root, "segmentation_k5")))
-    scaler = ScalerModel.from_json(load_json(spark, model_path(ws.root, "standardize_features")))
-    out = os.path.join(ws.root, "streams", "segment_scoring")
-    customer_rfm_stream(spark, data_dir, ws.raw("customer_accounts"), out, (scaler, model["centres"]))
-    return read_state(spark, os.path.join(out, "scores"), [PERSON, *SEGMENT_FEATURES, "cluster"])
+    model = stored_model(ws, default_reference_date(ws))
+    out = Workspace.stream_root(spark, data_dir, "segment_scoring")
+    _, scores = customer_rfm_stream(spark, data_dir, out, model)
+    return scores.read().select(PERSON, *SEGMENT_FEATURES, "cluster")
 
 
 # ----------------------------------------------------------------- cleaned order table
 
-def order_fact_upsert_stream(spark: SparkSession, source_dir: str, ws: Workspace, out_root: str) -> str:
-    store = RawStore(spark, os.path.join(out_root, "raw"))
-    table = os.path.join(out_root, "clean_order_fact")
+def order_fact_upsert_stream(spark: SparkSession, source_dir: str, out_root: str) -> StateTable:
     names = ("purchase_orders", "order_items", "order_payments", "order_reviews")
-    stream = tagged_union([stream_table(spark, source_dir, n) for n in names])
-    accounts, geo = ws.raw("customer_accounts"), ws.raw("geolocation")
-    products, translation = ws.raw("products"), ws.raw("category_translation")
+    stores = OrderStores(spark, out_root, names)
+    table = StateTable(spark, os.path.join(out_root, "clean_order_fact"), "order_id")
+    accounts, geo, products, translation = (read_raw(spark, source_dir, n) for n in (
+        "customer_accounts", "geolocation", "products", "category_translation"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for n in names:
-            store.append(batch, n, batch_id)
-        touched = _touched_orders(store, batch)
-
-        def scoped(name: str) -> DataFrame:
-            return store.read(name).join(touched, "order_id", "left_semi")
+        stores.add(batch, batch_id)
+        touched = stores.sharing_reviews(_orders_in(batch))
+        orders, items, payments = (stores.by_order[n].rows_of(touched) for n in names[:3])
         # Accounts and zip centroids only for the touched orders' accounts.
-        orders = scoped("purchase_orders")
         acc = accounts.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
         zips = acc.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")).distinct()
         fact = build_order_fact(orders, acc, geo.join(zips, "geolocation_zip_code_prefix", "left_semi"),
-                                scoped("order_items"), products, translation,
-                                _review_scope(store, touched), scoped("order_payments"))
-        rows = clean_order_fact(fact.join(touched, "order_id", "left_semi"))
-        upsert(spark, table, "order_id", touched, rows)
+                                items, products, translation, stores.reviews_deciding(touched), payments)
+        table.replace(touched, clean_order_fact(fact.join(touched, "order_id", "left_semi")), batch_id)
         batch.unpersist()
 
-    _run(stream, handle, os.path.join(out_root, "checkpoint"))
+    _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
     return table
 
 
 def incremental_order_fact_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..plans.order_fact import CLEAN_COLUMNS
-    ws = Workspace.of(spark, data_dir)
-    out = os.path.join(ws.root, "streams", "order_fact_upsert")
-    table = order_fact_upsert_stream(spark, data_dir, ws, out)
-    return read_state(spark, table, CLEAN_COLUMNS)
+    table = order_fact_upsert_stream(spark, data_dir, Workspace.stream_root(spark, data_dir, "order_fact_upsert"))
+    return table.read().select(*CLEAN_COLUMNS)
 
 
 # ----------------------------------------------------------------- daily regional totals
@@ -274,9 +211,10 @@ def daily_state_stream(spark: SparkSession, source_dir: str, accounts: DataFrame
     late orders must still count, and the groups are bounded by calendar
     days times regions, so the state stays small. Each batch rewrites the
     (small) complete result."""
-    paid = payments.groupBy("order_id").agg(money_sum("payment_value").alias("paid"))
+    # Summed once per run; the batches only look their orders up.
+    paid = cut_lineage(payments.groupBy("order_id").agg(money_sum("payment_value").alias("paid")))
     orders = stream_table(spark, source_dir, "purchase_orders")
-    joined = (orders.join(F.broadcast(accounts.select("customer_id", "customer_state")), "customer_id", "left")
+    joined = (orders.join(accounts.select("customer_id", "customer_state"), "customer_id", "left")
               .join(paid, "order_id", "left"))
     agg = joined.groupBy(F.to_date("order_purchase_timestamp").alias("day"), "customer_state").agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -294,8 +232,7 @@ def daily_state_stream(spark: SparkSession, source_dir: str, accounts: DataFrame
 
 
 def stream_daily_state_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.of(spark, data_dir)
-    out = os.path.join(ws.root, "streams", "daily_state_orders")
-    target = daily_state_stream(spark, data_dir, ws.raw("customer_accounts"), ws.raw("order_payments"), out)
+    accounts, payments = (read_raw(spark, data_dir, n) for n in ("customer_accounts", "order_payments"))
+    out = Workspace.stream_root(spark, data_dir, "daily_state_orders")
+    target = daily_state_stream(spark, data_dir, accounts, payments, out)
     return spark.read.parquet(target).select("day", "customer_state", "n_orders", "paid")
-

@@ -225,9 +225,9 @@ def test_ward_line(spark):
     tree = ward_merge(np.ones(4, dtype=int), np.array([[0.0], [1.0], [4.0], [6.0]]))
     assert [round(m[2], 6) for m in tree.merges] == [1.0, 2.0, 6.363961]
     assert [m[3] for m in tree.merges] == [2, 2, 4]
-    labels, _, exact = ward(line(spark).select("id", "vec"), 2, id_col="id")
+    labels, line_tree = ward(line(spark).select("id", "vec"), 2, id_col="id")
     got = dict(labels.collect())
-    assert exact and got["0"] == got["1"] and got["2"] == got["3"] and got["0"] != got["2"]
+    assert sorted(line_tree.counts) == [1, 1, 1, 1] and got["0"] == got["1"] and got["2"] == got["3"] and got["0"] != got["2"]
 
 
 def test_pca_fixture(spark):

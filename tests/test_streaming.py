@@ -10,11 +10,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clientele.plans import features as fe
 from clientele.plans import order_fact as of
 from clientele.plans.workspace import Workspace
 from clientele.streaming import jobs as sj
+from clientele.streaming import stores
 
 from .compare import assert_same
 
@@ -68,6 +70,40 @@ def test_rfm_stream_with_late_arrivals(spark, sf001, batch_rfm):
     assert_same(sj.stream_customer_rfm_job(spark, root), batch_rfm)
 
 
+def test_a_batch_stopped_before_it_is_visible_is_repeated(spark, sf001, batch_rfm, monkeypatch):
+    root = landing(sf001, parts=3, upto=1)
+    sj.stream_customer_rfm_job(spark, f"file://{root}")
+    add_parts(sf001, root, 3, 1, 3)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(stores, "save_json", stop)
+        with pytest.raises(StreamingQueryException):
+            sj.stream_customer_rfm_job(spark, f"file://{root}")
+    assert_same(sj.stream_customer_rfm_job(spark, f"file://{root}"), batch_rfm)
+
+
+def test_state_touches_only_its_buckets(spark, tmp_path):
+    table = stores.StateTable(spark, str(tmp_path), "k", buckets=8)
+    first = spark.createDataFrame([(str(i), 0) for i in range(40)], "k string, v int")
+    change = spark.createDataFrame([("7", 1)], "k string, v int")
+    assert table.latest() == -1
+    table.replace(first, first, 0)
+    table.replace(spark.createDataFrame([("7",), ("9",)], "k string"), change, 1)
+    table.replace(change.limit(0), change.limit(0), 2)
+    got = dict(table.read().collect())
+    assert table.latest() == 2 and got == {str(i): int(i == 7) for i in range(40) if i != 9}
+    assert len(list(tmp_path.glob("rows/_batch=1/_bucket=*"))) <= 2
+
+
+def test_changed_inputs_are_noticed_within_a_session(spark, sf0001):
+    root = landing(sf0001, parts=2, upto=1)
+    before = of.clean_order_fact_job(spark, root).count()
+    add_parts(sf0001, root, 2, 1, 2)
+    assert of.clean_order_fact_job(spark, root).count() > before
+
+
 def test_order_fact_upsert_in_batches(spark, sf001, batch_clean):
     src = landing(sf001, parts=3)
     assert_same(sj.incremental_order_fact_upsert_job(spark, src), batch_clean)
