@@ -37,12 +37,17 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _ASIDE_TAGS = frozenset("nav aside footer form dialog menu button".split())
 _ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav "
                          "navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe "
-                         "toolbar widget complementary contentinfo".split())
+                         "toolbar widget complementary contentinfo ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent "
+                         "cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup page-footer related-articles related-posts "
+                         "search-form share-buttons side-bar sidebar-left sidebar-right site-footer site-nav site-navigation social-links "
+                         "social-share widget-area".split())
+_HEADER_NAMES = frozenset("header page-header site-header".split())
+_WHOLE_PAGE = frozenset("html body main".split())
 
 
 class Block(NamedTuple):
     text: str
-    in_article: bool
+    article: int  # 2 in an article, 1 in one that opens inside an aside, else 0
     aside: bool  # in a menu, advert, form or the like
 
 
@@ -50,9 +55,9 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
     """Text blocks of a whole page in order, and its tags with their classes."""
     blocks: list[Block] = []
     tags: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in article, aside
+    open_tags: list[tuple[str, str, int, bool]] = []  # name, name with classes, article, aside
     parts: list[str] = []
-    article = aside = False
+    article, aside = 0, False
 
     def close_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
@@ -66,7 +71,7 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
         name = (token[3] or "").lower()
         if not name or name in _INLINE and not _NAMES.search(token[4]) and not token[2]:
             if name:
-                open_tags.append((name, article, aside))
+                open_tags.append((name, "", article, aside))
             continue
         if token[2]:
             place = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
@@ -74,28 +79,42 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
                 if name not in _INLINE:
                     close_block()
                 continue
-            before = (open_tags[place - 1][1:] if place else (False, False))
+            before = open_tags[place - 1][2:] if place else (0, False)
             if name not in _INLINE or before != (article, aside):
                 close_block()
+            if open_tags[place][1]:
+                tags.append(f"</{open_tags[place][1]}")
             del open_tags[place:]
             article, aside = before
-            tags.append(f"</{name}>")
             continue
         names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))).lower()
-        words = set(re.split(r"[^a-z]+", names))
-        inner_article = article or name in ("article", "main") or "main" in words and "role" in token[4].lower()
-        inner_aside = aside or name in _ASIDE_TAGS or bool(words & _ASIDE_NAMES) or (name == "header" or "header" in words) and not article
+        whole = set(names.replace("_", "-").split())
+        opens = name in ("article", "main") or "main" in whole and "role" in token[4].lower()
+        holds_page = name in _WHOLE_PAGE or name == "form" and (not open_tags or open_tags[-1][0] in _WHOLE_PAGE - {"main"})
+        inner_aside = not holds_page and (name in _ASIDE_TAGS or bool(whole & _ASIDE_NAMES) or (name == "header" or bool(whole & _HEADER_NAMES)) and not article)
+        inner_article = article
+        if opens:
+            inner_article = 1 if aside else article or 2
+        else:
+            inner_aside = aside or inner_aside
         if name not in _INLINE or (inner_article, inner_aside) != (article, aside):
             close_block()
-        tags.append(f"<{name} {names}>")
+        tags.append(f"<{name} {names}")
         if name not in _VOID:
             article, aside = inner_article, inner_aside
-            open_tags.append((name, article, aside))
+            open_tags.append((name, f"{name} {names}", article, aside))
     parts.append((page or "")[at:])
     close_block()
     return blocks, tags
 
 
+def likely_text(blocks: list[Block]) -> list[Block]:
+    """Blocks that can be main text by their tags: those of the articles; on a
+    page without any, the longer of the text outside asides and that of articles inside them."""
+    parts = [[b for b in blocks if b.article == k and not b.aside] for k in range(3)]
+    return parts[2] or max(parts[:2], key=lambda part: sum(len(b.text) for b in part))
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per host and token: pages, and the sum of their random numbers."""
     for batch in batches:
@@ -105,7 +124,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = page.as_py()
             blocks, tags = read_page(page)
             key = xxhash.xxh3_64_intdigest(page or "")
-            for token, n in Counter(tags + [b.text for b in blocks if not b.in_article]).items():
+            for token, n in Counter(tags + [b.text for b in blocks if not b.article]).items():
                 if not token.startswith("<"):
                     token = f"={xxhash.xxh3_128_hexdigest(token)}"
                 pages[host, token] += 1
@@ -138,11 +157,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, boilerplate: frozenset[str] | set[str] = frozenset()) -> str:
     """Text of the page's articles; of a page without any, what is neither aside nor boilerplate."""
-    blocks, _ = read_page(page)
-    kept = [b.text for b in blocks if b.in_article and not b.aside]
-    if not any(b.in_article for b in blocks):
-        kept = [b.text for b in blocks if not b.aside and xxhash.xxh3_128_hexdigest(b.text) not in boilerplate]
-    return " ".join(kept)
+    blocks = likely_text(read_page(page)[0])
+    return " ".join(b.text for b in blocks if b.article or xxhash.xxh3_128_hexdigest(b.text) not in boilerplate)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

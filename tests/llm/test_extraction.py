@@ -25,6 +25,17 @@ def test_templates_of_pages_without_articles(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_wrappers_named_after_an_aside():
+    story = "<p>Whole</p><p>story</p>"
+    for wrapped in (f'<body class="has-sidebar"><div>{story}</div></body>', f'<body class="sidebar"><div>{story}</div></body>',
+                    f'<div class="content-sidebar-wrap"><article>{story}</article></div>', f'<article class="post has-comments">{story}</article>',
+                    f'<body><form id="page"><div>{story}</div></form></body>', f'<div><form><article>{story}</article></form></div>',
+                    f'<div class="widget"><main>{story}<div class="comments">First!</div></main></div>',
+                    f'<article>{story}</article><div class="related"><article>Another story, with a long teaser</article></div>',
+                    f'<div>{story}</div><div class="related"><article>Teaser</article></div><div class="site-footer">End</div>'):
+        assert main_text(wrapped) == "Whole story", wrapped
+
+
 def test_stored_pages_keep_their_whole_article(spark, sf001):
     rows = extract_text(spark.read.parquet(f"{sf001}/pages.parquet")).collect()
     assert len(rows) > 100
