@@ -1,11 +1,11 @@
 """Main text of web pages, with the templates of their hosts deduced from the pages.
 
-Tokens of a host's pages (tags with their class, and text outside articles) that
-occur equally often on every page form an equivalence class. Classes with
-properly nested tags make up the template; text among their tokens is
-boilerplate, and what lies between them are the slots that hold content.
-Occurrence vectors are never gathered: sums of random numbers, one for each page
-and count, are equal where the vectors are.
+Tokens of a host's pages (tags with their class, and text outside articles) that occur
+equally often on every page form an equivalence class. Classes with properly
+nested tags make up the template; text among their tokens is boilerplate, and what lies between them are the slots that hold content.
+Tag and class names then tell menus, adverts and the like from the main text.
+Occurrence vectors are never gathered: hashes of page and count, combined by
+exclusive or, are equal where the vectors are.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from ..session import cut_lineage
 from .url_filter import url_host
 from .workers import ready_workers
 
-#: Pages of a host that a class must be on to count as its template.
+#: Different pages of a host that a class must be on to count as its template.
 MIN_PAGES = 4
 MIN_SHARE = 0.5
 
@@ -116,41 +117,46 @@ def likely_text(blocks: list[Block]) -> list[Block]:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and token: pages, and the sum of their random numbers."""
+    """Per page with text: host, digest of the likely text, and the count of each token; an empty token stands for the page."""
     for batch in batches:
-        pages: Counter[tuple[str, str]] = Counter()
-        marks: Counter[tuple[str, str]] = Counter()
+        hosts, digests, tokens = [], [], []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = page.as_py()
-            blocks, tags = read_page(page)
-            key = xxhash.xxh3_64_intdigest(page or "")
-            for token, n in Counter(tags + [b.text for b in blocks if not b.article]).items():
-                if not token.startswith("<"):
-                    token = f"={xxhash.xxh3_128_hexdigest(token)}"
-                pages[host, token] += 1
-                marks[host, token] += xxhash.xxh3_64_intdigest(key.to_bytes(8) + n.to_bytes(4)) >> 24
-        if pages:
-            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in pages], pa.string()), pa.array([t for _, t in pages], pa.string()),
-                                              pa.array(pages.values(), pa.int64()), pa.array([marks[k] for k in pages], pa.int64())],
-                                             ["host", "token", "pages", "mark"])
+            blocks, tags = read_page(page.as_py())
+            likely = likely_text(blocks)
+            texts = [xxhash.xxh3_128_hexdigest(b.text) for b in likely]
+            if texts:
+                hosts.append(host)
+                digests.append(xxhash.xxh3_128_hexdigest("".join(texts)))
+                tokens.append(sorted(Counter(["", *tags, *(f"={t}" for t, b in zip(texts, likely) if not b.article)]).items()))
+        if hosts:
+            ends = np.cumsum([0, *map(len, tokens)])
+            pairs = pa.StructArray.from_arrays([pa.array([t for row in tokens for t, _ in row], pa.string()),
+                                                pa.array([n for row in tokens for _, n in row], pa.int32())], ["token", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.string()),
+                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], ["host", "page", "tokens"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """(host, boilerplate): digests of the text in each host's template.
 
-    ``pages`` has ``host`` and ``html``. A class counts if it is on at least
-    half of the host's pages, and on ``MIN_PAGES``, and holds an opening tag
-    along with its closing tag, so that it nests.
+    ``pages`` has ``host`` and ``html``. Pages of a host with the same likely
+    text count as one, whatever their address, menus and adverts. A class counts
+    if it is on at least half of the host's pages, and on ``MIN_PAGES``, and
+    holds an opening tag along with its closing tag, so that it nests.
     """
     ready_workers(pages.sparkSession)
-    tokens = cut_lineage(pages.select("host", "html").mapInArrow(_tokens, "host string, token string, pages long, mark long")
-                         .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum(F.col("mark").cast("decimal(38,0)")).alias("mark")))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    common = tokens.join(sizes, "host").filter((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= MIN_SHARE * F.col("n")))
-    name = F.regexp_extract("token", r"^</?([^\s>]+)", 1)
-    opened, closed = (F.collect_set(F.when(F.col("token").startswith(a) & (F.col("token").startswith("</") == b), name)) for a, b in (("<", False), ("</", True)))
+    different = (pages.select("host", "html").mapInArrow(_tokens, "host string, page string, tokens array<struct<token:string,n:int>>")
+                 .groupBy("host", "page").agg(F.min("tokens").alias("tokens")))
+    tokens = cut_lineage(different.select("host", "page", F.inline("tokens")).groupBy("host", "token")
+                         .agg(F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("mark")).filter(F.col("pages") >= MIN_PAGES))
+    sizes = tokens.filter("token = ''").select("host", F.col("pages").alias("n"))
+    common = tokens.filter("token <> ''").join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("n"))
+    token = F.col("token")
+    closes, text = token.startswith("</"), token.startswith("=")
     classes = (common.groupBy("host", "pages", "mark")
-               .agg(opened.alias("opened"), closed.alias("closed"), F.collect_set(F.when(F.col("token").startswith("="), F.substring("token", 2, 32))).alias("texts"))
+               .agg(F.collect_set(F.when(~closes & ~text, F.substring(token, 2, 1 << 30))).alias("opened"),
+                    F.collect_set(F.when(closes, F.substring(token, 3, 1 << 30))).alias("closed"),
+                    F.collect_set(F.when(text, F.substring(token, 2, 32))).alias("texts"))
                .filter(F.arrays_overlap("opened", "closed") & (F.size("texts") > 0)))
     return classes.groupBy("host").agg(F.flatten(F.collect_set("texts")).alias("boilerplate"))
 

@@ -25,6 +25,13 @@ def test_templates_of_pages_without_articles(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copies_of_one_page_are_no_template(spark):
+    copy = "<html><body><nav>Menu {0}</nav><{1}><p>The only story</p><p>Its end</p></{1}></body></html>"
+    rows = [(k, f"http://{tag}.org/{k}" if tag != "main" else None, copy.format(k % 3, tag)) for tag in ("div", "article", "main") for k in range(8)]
+    texts = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("text").collect()
+    assert [r.text for r in texts] == ["The only story Its end"] * 24
+
+
 def test_wrappers_named_after_an_aside():
     story = "<p>Whole</p><p>story</p>"
     for wrapped in (f'<body class="has-sidebar"><div>{story}</div></body>', f'<body class="sidebar"><div>{story}</div></body>',
