@@ -1,8 +1,9 @@
 """Main text of web pages, with the templates of their hosts deduced from the pages.
 
-Tokens of a host's pages (tags with their class, and text outside articles) that occur
+Tokens of a host's pages (tags with their class, and blocks of text) that occur
 equally often on every page form an equivalence class. Classes with properly
-nested tags make up the template; text among their tokens is boilerplate, and what lies between them are the slots that hold content.
+nested tags make up the template; text among their tokens is boilerplate, also
+inside articles, and what lies between them are the slots that hold content.
 Tag and class names then tell menus, adverts and the like from the main text.
 Occurrence vectors are never gathered: hashes of page and count, combined by
 exclusive or, are equal where the vectors are.
@@ -122,12 +123,11 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, digests, tokens = [], [], []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
             blocks, tags = read_page(page.as_py())
-            likely = likely_text(blocks)
-            texts = [xxhash.xxh3_128_hexdigest(b.text) for b in likely]
+            texts = [xxhash.xxh3_128_hexdigest(b.text) for b in likely_text(blocks)]
             if texts:
                 hosts.append(host)
                 digests.append(xxhash.xxh3_128_hexdigest("".join(texts)))
-                tokens.append(sorted(Counter(["", *tags, *(f"={t}" for t, b in zip(texts, likely) if not b.article)]).items()))
+                tokens.append(sorted(Counter(["", *tags, *(f"={t}" for t in texts)]).items()))
         if hosts:
             ends = np.cumsum([0, *map(len, tokens)])
             pairs = pa.StructArray.from_arrays([pa.array([t for row in tokens for t, _ in row], pa.string()),
@@ -162,9 +162,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, boilerplate: frozenset[str] | set[str] = frozenset()) -> str:
-    """Text of the page's articles; of a page without any, what is neither aside nor boilerplate."""
-    blocks = likely_text(read_page(page)[0])
-    return " ".join(b.text for b in blocks if b.article or xxhash.xxh3_128_hexdigest(b.text) not in boilerplate)
+    """What fills the slots of the host's template, without menus, adverts and the like."""
+    return " ".join(b.text for b in likely_text(read_page(page)[0]) if xxhash.xxh3_128_hexdigest(b.text) not in boilerplate)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

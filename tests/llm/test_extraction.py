@@ -25,6 +25,13 @@ def test_templates_of_pages_without_articles(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_text_repeated_inside_articles(spark):
+    page = "<html><body><article><h1>News {0}</h1><p>Get our app</p><p>Story {0}</p>{1}</article></body></html>"
+    rows = [(k, f"http://h.org/{k}", page.format(k, "<div class='x'>Read on</div>" if k % 4 else "")) for k in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"News {k} Story {k}" for k in range(12)}
+
+
 def test_copies_of_one_page_are_no_template(spark):
     copy = "<html><body><nav>Menu {0}</nav><{1}><p>The only story</p><p>Its end</p></{1}></body></html>"
     rows = [(k, f"http://{tag}.org/{k}" if tag != "main" else None, copy.format(k % 3, tag)) for tag in ("div", "article", "main") for k in range(8)]
