@@ -14,6 +14,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
+#: Rejected URLs that a mined rule must rest on.
+MIN_URLS = 10
+
 _REJECTED = "=rejected="  # can't be a URL token
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,22 +52,34 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(part(url_host(url), "host:"), part(url_path(url), "path:"), part(query, "query:")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = 0.6) -> DataFrame:
     """(token, tokens, confidence) of the rules that reject URLs.
 
     ``labelled`` has ``url`` and the boolean ``rejected``; rows with a null are
-    skipped. ``min_support`` is a share of the labelled URLs, so the number of
-    rules doesn't grow with the table. ``token`` is the rule's rarest token.
+    skipped. A rule rests on at least ``min_urls`` rejected URLs, however many
+    are labelled. ``token`` is the rule's rarest token.
+
+    Only tokens that combinations can tell more about are combined: one on fewer
+    rejected URLs is in no rule, and one whose URLs are all rejected is a rule
+    that no further token makes more certain.
     """
-    baskets = labelled.filter("url is not null and rejected is not null").select(
-        F.when(F.col("rejected"), F.array_append(url_tokens(F.col("url")), F.lit(_REJECTED)))
-        .otherwise(url_tokens(F.col("url"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    urls = cut_lineage(labelled.filter("url is not null and rejected is not null")
+                       .select(F.monotonically_increasing_id().alias("id"), "rejected", url_tokens(F.col("url")).alias("tokens")))
+    known = cut_lineage(urls.select("rejected", F.explode("tokens").alias("token")).groupBy("token")
+                        .agg(F.count(F.lit(1)).alias("freq"), F.count_if("rejected").alias("bad")).filter(F.col("bad") >= min_urls))
+    certain = known.filter("bad = freq").select("token", F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"))
+    # FP-growth holds its frequent items on the driver as well
+    baskets = cut_lineage(urls.select("id", "rejected", F.explode("tokens").alias("token"))
+                          .join(F.broadcast(known.filter("bad < freq").select("token")), "token")
+                          .groupBy("id", "rejected").agg(F.collect_set("token").alias("items"))
+                          .select(F.when(F.col("rejected"), F.array_append("items", F.lit(_REJECTED))).otherwise(F.col("items")).alias("items")))
+    # half a URL less, so that rounding can't ask for one more
+    support = min(1.0, (min_urls - 0.5) / max(1, baskets.count()))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = (model.associationRules.filter(F.col("consequent") == F.array(F.lit(_REJECTED)))
              .select(F.col("antecedent").alias("tokens"), "confidence"))
-    rarity = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (rules.withColumn("token", F.explode("tokens")).join(rarity, "token").groupBy("tokens", "confidence")
-            .agg(F.min_by("token", F.struct("freq", "token")).alias("token")))
+    return (rules.withColumn("token", F.explode("tokens")).join(known, "token").groupBy("tokens", "confidence")
+            .agg(F.min_by("token", F.struct("freq", "token")).alias("token")).unionByName(certain))
 
 
 def site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> tuple[Column, Column]:

@@ -23,7 +23,7 @@ URLS = {
 def test_rules_and_mined_combinations(spark):
     labelled = [(f"http://cheap-pills{'.net' if k % 2 else '.info'}/p/{k}", True) for k in range(20)]
     labelled += [(f"http://news.net/p/{k}", k == 3) for k in range(60)] + [(None, True), ("http://news.net/", None)]
-    mined = mine_rules(spark.createDataFrame(labelled, "url string, rejected boolean"), min_support=0.05)
+    mined = mine_rules(spark.createDataFrame(labelled, "url string, rejected boolean"), min_urls=4)
     assert {t for r in mined.collect() for t in r.tokens} >= {"host:cheap", "host:pills"}
     pages = spark.createDataFrame([(k, u, "old") for k, u in enumerate(URLS)] + [(0, list(URLS)[0], "old")], "page_id long, url string, host string")
     got = filter_urls(pages, mined).collect()
@@ -32,3 +32,17 @@ def test_rules_and_mined_combinations(spark):
         assert (r.host, r.path, r.rule, r.verdict) == URLS[r.url], r.url
     assert filter_urls(pages.filter(F.lit(False)), mined).count() == 0
     assert mine_rules(spark.createDataFrame([], "url string, rejected boolean")).count() == 0
+
+
+def test_same_evidence_at_any_size(spark):
+    def verdicts(others):
+        urls = spark.range(others).selectExpr("concat('http://h', translate(id % 50, '0123456789', 'abcdefghij'), '.net/ok/', id) url", "false rejected")
+        for url, n, rejected in (("http://bad.net/x/", 12, True), ("http://once.net/x/", 1, True), ("http://mixed.net/en/", 12, True), ("http://mixed.net/fr/", 12, False),
+                                 ("http://other.net/en/", 12, False)):
+            urls = urls.unionByName(spark.range(n).select(F.concat(F.lit(url), "id").alias("url"), F.lit(rejected).alias("rejected")))
+        pages = spark.createDataFrame([(f"http://{x}/9",) for x in ("bad.net/y", "once.net/y", "mixed.net/en", "mixed.net/fr", "other.net/en")], "url string")
+        return {r.url[7:-2]: r.verdict for r in filter_urls(pages, mine_rules(urls), rules=()).collect()}
+
+    want = {"bad.net/y": "block", "once.net/y": "allow", "mixed.net/en": "block", "mixed.net/fr": "allow", "other.net/en": "allow"}
+    assert verdicts(100) == want
+    assert verdicts(40_000) == want
