@@ -24,9 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language was found; null texts and texts without letters go."""
+    """Documents in which a language was found; null texts and texts without letters go.
+    Without labels to learn a language from, all others stay."""
     model = fit_languages(docs.filter(~is_held_out(F.col("doc_id"))))
-    return identify_languages(docs, model).filter("language.lang <> 'und'").select(docs.columns)
+    found = "language.lang <> 'und'" if model.languages != ["und"] else "language.score > 0"
+    return identify_languages(docs, model).filter(found).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,9 @@ def test_stages_keep_clean_documents(spark, sf0001):
     assert docs.filter("doc_id >= 1000000").count() == 1
     assert docs.filter("not lossless").count() == 0 and kept == sorted(kept, reverse=True)
     assert kept[-1] > 0.5 * first.count() and kept[3] == kept[4]
+
+
+def test_documents_without_language_labels(spark, sf0001):
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(["A clean text", "noch ein Text", None, "", "12 + 3"] * 3)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_without_language(spark, docs, sf0001)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5, 6, 10, 11]
