@@ -39,7 +39,7 @@ _CHUNK = 1 << 14
 _HASHES = 2 * SUB_KEYS * HASHES_PER_SUB_KEY
 _MULTIPLIERS = np.random.default_rng(20_011).integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_SIGNATURES = "doc_id long, n_shingles long, node long, first array<long>, second array<long>, sketch binary"
+_SIGNATURES = "doc_id long, text_hash long, n_shingles long, node long, first array<long>, second array<long>, sketch binary"
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -67,20 +67,20 @@ def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text, text_hash in zip(*batch.columns):
                 found = shingle_set(text.as_py(), width)
                 if not len(found):
-                    rows.append((doc_id.as_py(), 0, None, None, None, None))
+                    rows.append((doc_id.as_py(), text_hash.as_py(), 0, None, None, None, None))
                     continue
                 low = _minima(found)
                 keys = scramble(low[0::2] * np.uint64(31) + scramble(low[1::2])).view(np.int64)
-                rows.append((doc_id.as_py(), len(found), _node(found), keys[:SUB_KEYS], keys[SUB_KEYS:],
-                             low.astype(np.uint32).tobytes()))
+                rows.append((doc_id.as_py(), text_hash.as_py(), len(found), _node(found), keys[:SUB_KEYS],
+                             keys[SUB_KEYS:], low.astype(np.uint32).tobytes()))
             if rows:
                 longs = pa.int64()
-                types = (longs, longs, longs, pa.list_(longs), pa.list_(longs), pa.binary())
+                types = (longs, longs, longs, longs, pa.list_(longs), pa.list_(longs), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 ["doc_id", "n_shingles", "node", "first", "second", "sketch"])
+                                                 ["doc_id", "text_hash", "n_shingles", "node", "first", "second", "sketch"])
     return run
 
 
@@ -213,9 +213,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The tables find a pair at a similarity of 0.85 with odds of 0.9999, at
     0.8 with 0.9995.
     """
+    return (_grouped(docs, id_col, text_col, width, percent).select("doc_id", "n_shingles", "component_id")
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def _grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, percent: int = 80) -> DataFrame:
+    """Per row ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and
+    ``group``, which differs between groups even if they share their smallest id; null without shingles."""
     ready_workers(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = cut_lineage(source.mapInArrow(_signatures(width), _SIGNATURES))
+    signed = cut_lineage(source.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_signatures(width), _SIGNATURES))
     # equal sets are one node
     nodes = (signed.filter("node is not null").groupBy("node")
              .agg(F.min("doc_id").alias("low_id"), F.first("first").alias("first"), F.first("second").alias("second"),
@@ -237,19 +244,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = (groups.join(nodes.select("node", "low_id"), "node").groupBy("component")
              .agg(F.min("low_id").alias("group_id")))
     labels = cut_lineage(nodes.select("node", "low_id").join(groups, "node", "left").join(roots, "component", "left")
-                         .select("node", F.coalesce("group_id", "low_id").alias("component_id")))
-    columns = ("doc_id", "n_shingles", "component_id")
+                         .select("node", F.coalesce("component", "node").alias("group"), F.coalesce("group_id", "low_id").alias("component_id")))
+    columns = ("doc_id", "text_hash", "n_shingles", "component_id", "group")
     return (signed.filter("node is not null").join(labels, "node", "left").select(*columns)
-            .unionByName(signed.filter("node is null").withColumn("component_id", F.col("doc_id")).select(*columns))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .unionByName(signed.filter("node is null").withColumns({"component_id": F.col("doc_id"), "group": F.lit(None).cast("long")})
+                         .select(*columns)))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the document with the
-    smallest ``doc_id`` of each group stays, once if its row is repeated.
+    smallest ``doc_id`` of each group stays, once if its row is repeated. An id
+    that is repeated with texts of several groups can stay once for each.
     Rows with a null id can't be told apart and all stay."""
-    kept = near_duplicates(docs, **options).filter("kept and doc_id is not null").select("doc_id")
-    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = (_grouped(docs, text_col=text_col, **options).filter("doc_id = component_id").groupBy("group", "doc_id")
+            .agg(F.min("text_hash").alias("_text_hash")).select("doc_id", "_text_hash"))
+    known = (docs.withColumn("_text_hash", F.xxhash64(text_col)).join(kept, ["doc_id", "_text_hash"], "left_semi")
+             .dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns))
     return known.unionByName(docs.filter("doc_id is null"))
 
 

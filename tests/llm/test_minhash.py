@@ -54,6 +54,13 @@ def test_rows_to_keep(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_with_different_texts(spark):
+    rows = [(0, "a b c d e f"), (1, "a b c d e f"), (1, "one of its kind"), (5, "first text"), (5, "second text"), (5, "Second  text"), (6, "second text"), (7, None), (7, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "").lower().split()) for r in kept) == [
+        (0, list("abcdef")), (1, ["one", "of", "its", "kind"]), (5, ["first", "text"]), (5, ["second", "text"]), (7, [])]
+
+
 def test_heavily_edited_copies_in_small_blocks(spark, monkeypatch):
     """One base text in many versions, most of them near the threshold, spread over several blocks."""
     monkeypatch.setattr(minhash, "BLOCK_ROWS", 8)
