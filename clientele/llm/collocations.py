@@ -36,7 +36,8 @@ COVERED = 80
 #: The candidates are kept as a bit table of at most 2**30 bits (128 MB), eight bits a candidate.
 #: Beyond that more rare phrases slip through to the exact count, which drops them.
 MIN_BITS, MAX_BITS = 20, 30
-_HELD = 4_000_000  # distinct phrases that a task holds before it hands over their counts
+#: Distinct phrases that a task holds, as hashes and as texts, before it hands over their counts.
+_HELD, _TEXTS = 2_000_000, 400_000
 _BREAKS = byte_flags(b".,;:!?\n\x0b\x0c\r")
 _IN_WORD = ~(_BREAKS | byte_flags(b" \t"))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -163,26 +164,33 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [t.value for t in known]
-        counts: dict[tuple[str, str | None], int] = defaultdict(int)
+        counts: dict[int, int] = {}
+        texts: dict[int, tuple[str, str]] = {}
+        words_in: dict[str, int] = defaultdict(int)
 
         def rows() -> pa.RecordBatch:
-            langs, phrases = zip(*counts)
-            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(counts.values(), pa.int64())],
+            langs, phrases = zip(*texts.values(), *((lang, None) for lang in words_in))
+            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([*counts.values(), *words_in.values()], pa.int64())],
                                               ["lang", "phrase", "n"])
 
         for lang, words in _blocks(batches):
             found = phrase_hashes(lang, words)
-            counts[lang, None] += len(words.hashes)
+            words_in[lang] += len(words.hashes)
             for n in range(1, MAX_WORDS + 1):
                 hashes, first = found[n - 1]
                 hit = np.flatnonzero(_in_table(tables[n > 2], hashes) & _possible(found, tables, n))
-                _, one, times = np.unique(hashes[hit], return_index=True, return_counts=True)
-                for place, k in zip(first[hit[one]].tolist(), times.tolist()):
-                    counts[lang, words.text(place, n)] += k
-            if len(counts) >= 200_000:
+                phrases, one, times = np.unique(hashes[hit], return_index=True, return_counts=True)
+                for phrase, place, k in zip(phrases.tolist(), first[hit[one]].tolist(), times.tolist()):
+                    if phrase in counts:
+                        counts[phrase] += k
+                    else:
+                        counts[phrase] = k
+                        texts[phrase] = lang, words.text(place, n)
+            if len(counts) >= _TEXTS:
                 yield rows()
-                counts.clear()
-        if counts:
+                for held in (counts, texts, words_in):
+                    held.clear()
+        if words_in:
             yield rows()
 
     return (docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
