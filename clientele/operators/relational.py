@@ -117,8 +117,9 @@ def global_rank(df: DataFrame, order_by: Cols, name: str = "rank") -> DataFrame:
     sorted, each partition counts its rows, and the per-partition offsets
     (one number per partition) are added back."""
     order = _cols(order_by)
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id())).persist()
+    # written out, so that a lost partition cannot come back with other ranks
+    ranged = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("__mid", F.monotonically_increasing_id()))
     pid = F.shiftright(F.col("__mid"), 33)
     local = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = dict(ranged.groupBy(pid.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
