@@ -160,7 +160,7 @@ def test_silhouette_against_brute_force(spark):
     lab = rng.integers(0, 4, size=120)
     df = spark.createDataFrame([(str(i), x[i].tolist(), int(lab[i])) for i in range(120)],
                                "id string, vec array<double>, cluster int")
-    got = {r["id"]: r["sil_cluster"] for r in metrics.silhouettes(df, "vec", ["cluster"], "id", block_size=32).collect()}
+    got = {r["id"]: r["sil_cluster"] for r in metrics.silhouettes(df, "vec", ["cluster"], "id").collect()}
     want = brute.silhouette(x, lab)
     assert np.allclose([got[str(i)] for i in range(120)], want)
 
