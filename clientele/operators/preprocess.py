@@ -13,7 +13,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .relational import broadcast_bounded
@@ -134,6 +134,47 @@ def one_hot(col: str, categories: Sequence[str]):
     return F.array(*[F.when(F.col(col) == F.lit(c), 1).otherwise(0) for c in categories])
 
 
+@dataclass(frozen=True)
+class Preprocessor:
+    """Numeric and categorical columns as one array of numbers: scaled values
+    first, then an indicator for each category seen in the fit."""
+    scaler: ScalerModel
+    modes: dict[str, str | None]
+    categories: dict[str, list[str]]
+
+    def entry_names(self) -> list[str]:
+        return [*self.scaler.features, *(f"{c}={v}" for c, values in self.categories.items() for v in values)]
+
+    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``keep``, ``features`` and ``n_unseen``: values of the row that the fit didn't see. A
+        missing number becomes 0, a missing category the most frequent one."""
+        scaled = self.scaler.transform(df, [*keep, *self.categories])
+        zeros = F.array().cast("array<double>")
+
+        def indicators(col: str) -> Column:
+            value = F.coalesce(col, F.lit(self.modes[col]))
+            return F.transform(F.array(*[F.lit(v) for v in self.categories[col]]), lambda v: (v == value).cast("double"))
+        flags = [indicators(c) if values else zeros for c, values in self.categories.items()]
+        numbers = F.array(*[F.coalesce(f"{self.scaler.prefix}{f}", F.lit(0.0)) for f in self.scaler.features])
+        seen = F.aggregate(F.concat(zeros, *flags), F.lit(0.0), lambda total, v: total + v)
+        return scaled.select(*keep, F.concat(numbers, *flags).alias("features"), (F.lit(len(flags)) - seen).cast("int").alias("n_unseen"))
+
+    def to_json(self) -> str:
+        return json.dumps({"scaler": json.loads(self.scaler.to_json()), "modes": self.modes, "categories": self.categories,
+                           "entries": self.entry_names()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Preprocessor":
+        d = json.loads(text)
+        return cls(ScalerModel.from_json(json.dumps(d["scaler"])), d["modes"], d["categories"])
+
+
+def fit_preprocessor(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Preprocessor:
+    """Means and deviations of the numeric columns, modes and sorted categories of the others."""
+    return Preprocessor(fit_scaler(df, numeric), fit_mode_imputer(df, categorical).values,
+                        {c: learn_categories(df, c) for c in categorical})
+
+
 def save_json(spark: SparkSession, path: str, payload: str) -> None:
     """Store a small model description as a one-row table (replaced whole)."""
     spark.createDataFrame([(payload,)], "model string").coalesce(1).write.mode("overwrite").json(path)

@@ -12,18 +12,19 @@ import datetime as dt
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.scalars import epoch_micros
 from ..operators import metrics
 from ..operators.kmeans import Centres, assign, centres_table, kmeans, vector
-from ..operators.preprocess import (ScalerModel, fit_mode_imputer, fit_scaler, learn_categories, load_json,
-                                    model_path, one_hot, ordinal_encode, save_json)
+from ..operators.preprocess import (Preprocessor, ScalerModel, fit_mode_imputer, fit_preprocessor, fit_scaler,
+                                    learn_categories, load_json, model_path, one_hot, ordinal_encode, save_json)
 from ..operators.relational import sample_split
 from ..session import cut_lineage
 from ..sources.storage import is_written
-from .features import (PERSON, SEGMENT_FEATURES, THREE_FEATURES, default_reference_date,
-                       features_stage, rfm_snapshot)
+from .features import (FEATURE_COLUMNS, PERSON, SEGMENT_FEATURES, THREE_FEATURES, customer_features,
+                       default_reference_date, features_stage, rfm_snapshot)
 from .order_fact import clean_fact_stage
 from .workspace import Workspace
 
@@ -330,3 +331,45 @@ def score_with_stored_model_job(spark: SparkSession, data_dir: str,
         scored = predict_frozen(rfm_snapshot(clean, later), scaler, centres).join(known, PERSON, "left")
         return scored.select(PERSON, "cluster", "distance", F.coalesce("is_new", F.lit(True)).alias("is_new"))
     return ws.stage(f"scores_{stamp(ref)}_at_{stamp(later)}", build)
+
+
+# ----------------------------------------------------------------- all features, and segments over time
+
+def encode_customer_features_job(spark: SparkSession, data_dir: str, reference_date: dt.datetime | None = None) -> DataFrame:
+    """All 20 features of the persons of today as one array, by a preprocessor that was fitted on the
+    orders before ``reference_date``, stored and read back."""
+    ws = Workspace.of(spark, data_dir)
+    reference_date = reference_date or default_reference_date(ws)
+    path = model_path(ws.root, f"preprocessor_{stamp(reference_date)}")
+    if not is_written(spark, path):
+        before = clean_fact_stage(ws).filter(F.col("order_purchase_timestamp") < F.lit(reference_date).cast("timestamp_ntz"))
+        numeric = [c for c in FEATURE_COLUMNS if c not in (PERSON, *CATEGORICAL)]
+        save_json(spark, path, fit_preprocessor(cut_lineage(customer_features(before)), numeric, CATEGORICAL).to_json())
+    return Preprocessor.from_json(load_json(spark, path)).transform(features_stage(ws), keep=[PERSON])
+
+
+def segment_history(clean: DataFrame, scaler: ScalerModel, centres: list[list[float]]) -> DataFrame:
+    """The periods that each person spent in each segment of a fixed model. A person's features, and
+    so the segment, change only when the person buys."""
+    bought = F.col("order_purchase_timestamp")
+    moments = clean.filter(F.col(PERSON).isNotNull()).groupBy(PERSON, bought.alias("at")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("score"), F.count("review_score").alias("scored"),
+        F.sum(F.col("total_payment_value").cast("decimal(18,2)")).alias("paid"))
+    person = Window.partitionBy(PERSON).orderBy("at")
+    so_far = lambda c: F.sum(c).over(person)
+    after = moments.select(PERSON, "at", "n", so_far("n").alias("nb_orders"), (epoch_micros("at") / 1e6).alias("last_order_time"),
+                           so_far("paid").cast("double").alias("total_payment_value"),
+                           F.try_divide(so_far("score").cast("double"), so_far("scored")).alias("mean_review_score"))
+    labelled = predict_frozen(after, scaler, centres, keep=(PERSON, "at", "n"))
+    moved = F.coalesce((F.lag("cluster").over(person) != F.col("cluster")).cast("int"), F.lit(0))
+    runs = (labelled.withColumn("moved", moved).withColumn("run", F.sum("moved").over(person))
+            .groupBy(PERSON, "run").agg(F.min("at").alias("valid_from"), F.min("cluster").alias("cluster"), F.sum("n").alias("n_orders")))
+    return runs.select(PERSON, "valid_from", F.lead("valid_from").over(Window.partitionBy(PERSON).orderBy("run")).alias("valid_to"), "cluster", "n_orders")
+
+
+def segment_history_job(spark: SparkSession, data_dir: str, reference_date: dt.datetime | None = None) -> DataFrame:
+    """Who was in which segment when, under the model stored for ``reference_date``; written."""
+    ws = Workspace.of(spark, data_dir)
+    reference_date = reference_date or default_reference_date(ws)
+    return ws.stage(f"segment_history_{stamp(reference_date)}",
+                    lambda: segment_history(clean_fact_stage(ws), *stored_model(ws, reference_date)))
