@@ -32,7 +32,7 @@ MIN_PAGES = 4
 MIN_SHARE = 0.5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
+                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -44,6 +44,7 @@ _ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
                          "search-form share-buttons side-bar sidebar-left sidebar-right site-footer site-nav site-navigation social-links "
                          "social-share widget-area".split())
 _HEADER_NAMES = frozenset("header page-header site-header".split())
+_LABEL_TAGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption summary legend".split())
 _WHOLE_PAGE = frozenset("html body main".split())
 
 
@@ -51,6 +52,7 @@ class Block(NamedTuple):
     text: str
     article: int  # 2 in an article, 1 in one that opens inside an aside, else 0
     aside: bool  # in a menu, advert, form or the like
+    label: bool = False  # a heading or the like, which names what follows
 
 
 def read_page(page: str | None) -> tuple[list[Block], list[str]]:
@@ -58,12 +60,13 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
     blocks: list[Block] = []
     tags: list[str] = []
     open_tags: list[tuple[str, str, int, bool]] = []  # name, name with classes, article, aside
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
     article, aside = 0, False
 
     def close_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append(Block(text, article, aside))
+            blocks.append(Block(text, article, aside, any(is_open[t] for t in _LABEL_TAGS)))
         parts.clear()
 
     at = 0
@@ -74,9 +77,10 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
         if not name or name in _INLINE and not _NAMES.search(token[4]) and not token[2]:
             if name:
                 open_tags.append((name, "", article, aside))
+                is_open[name] += 1
             continue
         if token[2]:
-            place = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
+            place = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None) if is_open[name] else None
             if place is None:
                 if name not in _INLINE:
                     close_block()
@@ -86,6 +90,7 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
                 close_block()
             if open_tags[place][1]:
                 tags.append(f"</{open_tags[place][1]}")
+            is_open.subtract(t[0] for t in open_tags[place:])
             del open_tags[place:]
             article, aside = before
             continue
@@ -105,6 +110,7 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
         if name not in _VOID:
             article, aside = inner_article, inner_aside
             open_tags.append((name, f"{name} {names}", article, aside))
+            is_open[name] += 1
     parts.append((page or "")[at:])
     close_block()
     return blocks, tags
@@ -162,8 +168,15 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, boilerplate: frozenset[str] | set[str] = frozenset()) -> str:
-    """What fills the slots of the host's template, without menus, adverts and the like."""
-    return " ".join(b.text for b in likely_text(read_page(page)[0]) if xxhash.xxh3_128_hexdigest(b.text) not in boilerplate)
+    """What fills the slots of the host's template, without menus, adverts and the like. A heading
+    that all pages share stays where it introduces a slot."""
+    kept, introduces = [], False
+    for b in reversed(likely_text(read_page(page)[0])):
+        fills = xxhash.xxh3_128_hexdigest(b.text) not in boilerplate
+        introduces = fills or b.label and introduces
+        if introduces:
+            kept.append(b.text)
+    return " ".join(reversed(kept))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

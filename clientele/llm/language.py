@@ -84,8 +84,8 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PE
     longest = int(sorted_counts[0]) if len(counts) else 0
     active = np.searchsorted(-sorted_counts, -np.arange(1, longest + 1), "right")
     total = np.zeros((len(counts), scores.shape[1]))
-    came_from = np.zeros(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     for t, n in enumerate(active.tolist()):
         now, at = total[:n], first[:n] + t
         if t:
@@ -94,7 +94,7 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PE
             came_from[at] = np.where(jump > now, top[:, None], stay)
             np.maximum(now, jump, out=now)
         now += scores[at]
-    labels, state = np.zeros(len(scores), np.int8), total.argmax(axis=1)
+    labels, state = np.zeros(len(scores), np.int16), total.argmax(axis=1)
     for t in range(longest - 1, -1, -1):
         n = active[t]
         at = first[:n] + t
@@ -123,8 +123,8 @@ def label_texts(model: LanguageModel, texts: list[str]) -> list[tuple[str, float
     spans: list[list[tuple[int, int, str]]] = [[] for _ in texts]
     for a, b in zip(turn[:len(last)].tolist(), last.tolist()):
         spans[doc[a]].append((int(start[a]), int(start[b] + length[b]), model.languages[labels[a]]))
-    return [(model.languages[row.argmax()], float(row.max() / row.sum()), own) if row.any() else ("und", 0.0, own)
-            for row, own in zip(letters, spans)]
+    return [(model.languages[row.argmax()], float(row.max() / row.sum()), own) if row.any() and any(map(str.isalpha, text)) else ("und", 0.0, [])
+            for row, own, text in zip(letters, spans, texts)]
 
 
 def fit_languages(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageModel:

@@ -1,6 +1,8 @@
 """URL filtering with hand-written rules and mined association rules.
 
 FP-growth finds combinations of URL tokens that go with rejected documents.
+Tokens that stand on the same URLs are one item, or each address of many words
+that is repeated would give every combination of its words.
 Each rule that passes the support and confidence limits is filed under its
 rarest token, so a URL is only compared with rules that share that token.
 """
@@ -53,33 +55,45 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = 0.6) -> DataFrame:
-    """(token, tokens, confidence) of the rules that reject URLs.
+    """(token, tokens, items, confidence) of the rules that reject URLs.
 
     ``labelled`` has ``url`` and the boolean ``rejected``; rows with a null are
-    skipped. A rule rests on at least ``min_urls`` rejected URLs, however many
-    are labelled. ``token`` is the rule's rarest token.
+    skipped, repeated rows count as often as they occur. A rule rests on at least
+    ``min_urls`` rejected URLs, however many are labelled. It fits URLs that have
+    a token of each of its ``items``; ``tokens`` lists all of them. ``token`` is one
+    of the rule's rarest item, and the rule has a row for each of these.
 
     Only tokens that combinations can tell more about are combined: one on fewer
     rejected URLs is in no rule, and one whose URLs are all rejected is a rule
-    that no further token makes more certain.
+    that no further token makes more certain. A rule that is as certain without
+    one of its items is left out.
     """
     urls = cut_lineage(labelled.filter("url is not null and rejected is not null")
                        .select(F.monotonically_increasing_id().alias("id"), "rejected", url_tokens(F.col("url")).alias("tokens")))
-    known = cut_lineage(urls.select("rejected", F.explode("tokens").alias("token")).groupBy("token")
-                        .agg(F.count(F.lit(1)).alias("freq"), F.count_if("rejected").alias("bad")).filter(F.col("bad") >= min_urls))
-    certain = known.filter("bad = freq").select("token", F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"))
-    # FP-growth holds its frequent items on the driver as well
-    baskets = cut_lineage(urls.select("id", "rejected", F.explode("tokens").alias("token"))
-                          .join(F.broadcast(known.filter("bad < freq").select("token")), "token")
-                          .groupBy("id", "rejected").agg(F.collect_set("token").alias("items"))
+    # tokens are on the same URLs where the counts and the hashes of the URLs' ids, combined by exclusive or, are equal
+    known = cut_lineage(urls.select("id", "rejected", F.explode("tokens").alias("token")).groupBy("token")
+                        .agg(F.count(F.lit(1)).alias("freq"), F.count_if("rejected").alias("bad"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+                        .filter(F.col("bad") >= min_urls))
+    one = F.array("token")
+    certain = known.filter("bad = freq").select("token", one.alias("tokens"), F.array(one).alias("items"), F.lit(1.0).alias("confidence"))
+    items = cut_lineage(known.filter("bad < freq").groupBy("freq", "bad", "mark")
+                        .agg(F.min("token").alias("item"), F.sort_array(F.collect_list("token")).alias("members")))
+    baskets = cut_lineage(urls.select("id", "rejected", F.explode("tokens").alias("item"))
+                          .join(items.select("item"), "item")
+                          .groupBy("id", "rejected").agg(F.collect_set("item").alias("items"))
                           .select(F.when(F.col("rejected"), F.array_append("items", F.lit(_REJECTED))).otherwise(F.col("items")).alias("items")))
     # half a URL less, so that rounding can't ask for one more
     support = min(1.0, (min_urls - 0.5) / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.filter(F.col("consequent") == F.array(F.lit(_REJECTED)))
-             .select(F.col("antecedent").alias("tokens"), "confidence"))
-    return (rules.withColumn("token", F.explode("tokens")).join(known, "token").groupBy("tokens", "confidence")
-            .agg(F.min_by("token", F.struct("freq", "token")).alias("token")).unionByName(certain))
+    rules = cut_lineage(model.associationRules.filter(F.col("consequent") == F.array(F.lit(_REJECTED)))
+                        .select(F.array_sort("antecedent").alias("rule"), "confidence"))
+    shorter = (rules.filter("size(rule) > 1").select("rule", "confidence", F.explode("rule").alias("less"))
+               .select("rule", "confidence", F.array_remove("rule", F.col("less")).alias("part"))
+               .join(rules.select(F.col("rule").alias("part"), F.col("confidence").alias("known")), "part").filter("known >= confidence"))
+    told = (rules.join(shorter.select("rule").distinct(), "rule", "left_anti")
+            .select("rule", "confidence", F.explode("rule").alias("item")).join(items, "item").groupBy("rule", "confidence")
+            .agg(F.min_by("members", F.struct("freq", "item")).alias("rarest"), F.sort_array(F.collect_list("members")).alias("items")))
+    return told.select(F.explode("rarest").alias("token"), F.flatten("items").alias("tokens"), "items", "confidence").unionByName(certain)
 
 
 def site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> tuple[Column, Column]:
@@ -105,7 +119,7 @@ def filter_urls(pages: DataFrame, mined: DataFrame, rules: Sequence[SiteRule] =
     hits = (pages.select(url.alias("_url")).filter("_url is not null").distinct()
             .select("_url", url_tokens(F.col("_url")).alias("has"))
             .select("_url", "has", F.explode("has").alias("token")).join(mined, "token")
-            .filter(F.size(F.array_except("tokens", "has")) == 0)
+            .filter(F.forall("items", lambda item: F.arrays_overlap(item, "has")))
             .groupBy("_url").agg(F.max("confidence").alias("confidence")))
     rule, verdict = site_rule(F.col("host"), F.col("path"), rules)
     return (pages.join(hits, url == F.col("_url"), "left").drop("_url")

@@ -1,6 +1,7 @@
 """Text extraction on pages made up for the test, and on stored pages."""
 
 import re
+import time
 from html import unescape
 
 from clientele.llm.extraction import extract_text, main_text
@@ -57,3 +58,19 @@ def test_stored_pages_keep_their_whole_article(spark, sf001):
         article = re.sub(r"(?s).*?<article>(.*?)(</article>.*|$)", r"\1", r.html)
         want = " ".join(unescape(re.sub(r"</?(?:p|h1|br|div)>", " ", re.sub("</?b>", "", article))).split())
         assert r.text == want
+
+
+def test_headings_that_pages_share_stay_before_their_text(spark):
+    page = ("<html><body><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><h3>Step</h3><p>Stir {0} times</p>"
+            "<h2>Our app</h2><p>Get it now</p></article></body></html>")
+    rows = [(k, f"http://h.org/{k}", page.format(k)) for k in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Dish {k} Ingredients {k} eggs Method Step Stir {k} times" for k in range(12)}
+
+
+def test_apostrophes_and_stray_end_tags():
+    assert main_text("<a title=don't>Link</a><p>Two it's three</p>") == "Link Two it's three"
+    assert main_text("""<p a="x>y" b = '>' c=d"e>One</p>""") == "One"
+    began = time.process_time()
+    assert main_text("<div><p>One" + "</i></section>" * 100_000 + "<b>" * 20_000 + "two") == "One two"
+    assert time.process_time() - began < 10

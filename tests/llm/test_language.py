@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from clientele.llm.language import best_path, fit_languages, identify_languages, is_held_out, language_job
+from clientele.llm.language import (GRAM_BITS, SCRIPTS, LanguageModel, best_path, fit_languages, identify_languages, is_held_out,
+                                    label_texts, language_job)
 
 
 def plain_path(scores, penalty):
@@ -47,3 +48,16 @@ def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").filter(is_held_out(F.col("doc_id"))).select("doc_id", "lang")
     right = language_job(spark, sf001).join(truth, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
+
+
+def test_more_languages_than_a_byte_counts():
+    rng = np.random.default_rng(9)
+    scores = rng.normal(0, 3, (40, 200)).astype(np.float32)
+    scores[10:20, 150] += 50
+    got = best_path(scores, np.array([40]), 4.0)
+    assert got.tolist() == plain_path(scores, 4.0) and got[15] == 150
+
+
+def test_marks_without_letters_have_no_language():
+    model = LanguageModel(["en"], np.zeros((1 << GRAM_BITS, 1), np.float32), np.ones((len(SCRIPTS), 1), bool))
+    assert [row[:2] for row in label_texts(model, ["\u0301\u0300 \u0301", "12 ?!", "", "e\u0301"])] == [("und", 0.0)] * 3 + [("en", 1.0)]

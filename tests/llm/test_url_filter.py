@@ -1,5 +1,8 @@
 """URL rules on addresses made up for the test."""
 
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from clientele.llm.url_filter import filter_urls, mine_rules
@@ -46,3 +49,35 @@ def test_same_evidence_at_any_size(spark):
     want = {"bad.net/y": "block", "once.net/y": "allow", "mixed.net/en": "block", "mixed.net/fr": "allow", "other.net/en": "allow"}
     assert verdicts(100) == want
     assert verdicts(40_000) == want
+
+
+def test_verdicts_equal_a_count_of_every_combination(spark):
+    rng = random.Random(1)
+    words = ["alpha", "beta", "gamma", "delta", "omega"]
+    labelled = []
+    for _ in range(150):
+        path = sorted(w for w in words if rng.random() < 0.5)
+        labelled.append((f"http://h.net/{'-'.join(path)}{'-twin' if 'beta' in path else ''}", rng.random() < (0.9 if {"alpha", "beta"} <= set(path) else 0.3)))
+    tokens = lambda url: {"host:h", "host:net"} | {f"path:{w}" for w in url[13:].split("-") if w}
+    seen = [(tokens(u), bad) for u, bad in labelled]
+    pages = [f"http://h.net/{'-'.join(p)}" for n in range(6) for p in combinations([*words, "twin"], n)]
+
+    def blocked(url):
+        for n in range(1, 6):
+            for part in combinations(sorted(tokens(url)), n):
+                hits = [bad for has, bad in seen if set(part) <= has]
+                if sum(hits) >= 8 and sum(hits) / len(hits) >= 0.6:
+                    return True
+        return False
+
+    mined = mine_rules(spark.createDataFrame(labelled, "url string, rejected boolean"), min_urls=8)
+    got = {r.url: r.verdict for r in filter_urls(spark.createDataFrame([(u,) for u in pages], "url string"), mined, rules=()).collect()}
+    assert got == {u: "block" if blocked(u) else "allow" for u in pages} and set(got.values()) == {"block", "allow"}
+
+
+def test_copies_of_a_long_address(spark):
+    url = "http://h.net/" + "-".join(a + b for a in "abcdefgh" for b in "vwxyz")  # 40 words
+    labelled = spark.createDataFrame([(url, k < 14) for k in range(20)], "url string, rejected boolean")
+    mined = mine_rules(labelled)
+    assert mined.select("items").distinct().count() == 1
+    assert filter_urls(labelled.select("url"), mined, rules=()).filter("verdict = 'block'").count() == 20
