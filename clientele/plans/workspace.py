@@ -7,8 +7,8 @@ later stages, the way the jobs hand off in production. Reading a written
 table also cuts the lineage, so a lost executor recomputes from that table,
 not from the raw exports.
 
-Stages are keyed by the input folder, the files of its raw tables and the
-stage's parameters. The files are listed anew for every job, so changed inputs
+Stages are keyed by the input folder, the files of its raw tables, the
+stage's parameters and ``VERSION``. The files are listed anew for every job, so changed inputs
 lead to new stages, also within a session. ``refresh=True`` rebuilds them.
 """
 
@@ -28,6 +28,10 @@ from ..sources.schemas import RAW_SCHEMAS
 from ..sources.storage import files_digest, is_written
 from ..sources.tables import read_raw, table_path, write_table
 
+#: Part of every stage's and stream's folder. Raise it when code gives other results or another
+#: layout, so that a lasting warehouse does not go on returning the old ones.
+VERSION = 3
+
 _MEMO: dict[tuple[str, str], "Workspace"] = {}
 _R = TypeVar("_R")
 
@@ -74,13 +78,13 @@ class Workspace:
     @staticmethod
     def _stage_root(spark: SparkSession, data_dir: str) -> str:
         digest = files_digest(spark, [table_path(data_dir, name) for name in RAW_SCHEMAS])
-        return os.path.join(warehouse_root(spark), "stages", short_hash(f"{data_dir}|{digest}"))
+        return os.path.join(warehouse_root(spark), "stages", short_hash(f"{VERSION}|{data_dir}|{digest}"))
 
     @staticmethod
     def stream_root(spark: SparkSession, data_dir: str, stream: str) -> str:
         """Folder of a named stream's state and checkpoint. It depends on the
         input's path only, so a restart finds it after new files arrived."""
-        return os.path.join(warehouse_root(spark), "streams", short_hash(data_dir.rstrip("/")), stream)
+        return os.path.join(warehouse_root(spark), "streams", short_hash(f"{VERSION}|{data_dir.rstrip('/')}"), stream)
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)

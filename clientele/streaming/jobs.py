@@ -6,22 +6,21 @@ Sources are the raw exports read as file streams (one stream per table,
 unioned by name, each row tagged with its table). Every micro-batch is
 handled by ``foreachBatch``:
 
-1. its rows are added to raw stores, which are split into hash buckets of the
-   key they are looked up by (``stores.RawStore``);
+1. its rows are added to raw stores, sorted by a hash of the key they are looked
+   up by (``stores.RawStore``);
 2. the keys the batch touches are found (its orders, plus the orders whose
    reviews share a review id with them, since the review kept for an order
    depends on those);
-3. only those keys are recomputed, from their buckets of the stores, with the
+3. only those keys are recomputed, from their rows in the stores, with the
    same batch functions as the full pipeline, so late rows update the rows
    they belong to and the final state equals the batch result whatever the
    batch sizes;
-4. the results go to a state table (``stores.StateTable``), which writes new
-   versions of the touched buckets only.
+4. the results are written beside those of earlier batches, and readers take
+   the latest row of each key (``stores.LatestRows``).
 
 All of it lies in a folder named after the stream and its input path. A
 restart, also in a new process and after more files arrived, resumes there
-after the last committed batch; a batch stopped halfway is repeated from the
-versions before it.
+after the last committed batch; a batch stopped halfway is repeated.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.scalars import epoch_micros, money_sum
 from ..plans.features import PERSON, SEGMENT_FEATURES
@@ -42,7 +41,7 @@ from ..session import cut_lineage
 from ..sources.schemas import RAW_SCHEMAS
 from ..sources.storage import is_folder
 from ..sources.tables import conform, nan_to_null, read_raw, table_path
-from .stores import RawStore, StateTable
+from .stores import RawStore, LatestRows
 
 
 # ----------------------------------------------------------------- sources
@@ -125,41 +124,48 @@ def rfm_of(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFr
 RFM_COLUMNS = (PERSON, "nb_orders", "last_order_time", "mean_review_score", "total_payment_value")
 
 
-def customer_rfm_stream(spark: SparkSession, source_dir: str, out_root: str, scorer=None) -> tuple[StateTable, StateTable]:
+def customer_rfm_stream(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
     """Runs the RFM stream until the available input is consumed; returns
-    the tables of features and of segments. ``scorer`` (scaler, centres) keeps
-    each touched person's frozen segment in the second one."""
+    the features of every person (``RFM_COLUMNS``).
+
+    An order can come before its account. It waits in a store of its own, and
+    once the account is known its person is computed anew when the state is read.
+    """
     names = ("purchase_orders", "order_payments", "order_reviews")
     stores = OrderStores(spark, out_root, names)
-    schema = StructType([*RAW_SCHEMAS["purchase_orders"].fields, StructField(PERSON, StringType())])
-    by_person = RawStore(spark, os.path.join(out_root, "raw", "orders_by_person"), PERSON, schema)
-    state = StateTable(spark, os.path.join(out_root, "state"), PERSON)
-    scores = StateTable(spark, os.path.join(out_root, "scores"), PERSON)
-    acc = read_raw(spark, source_dir, "customer_accounts").select("customer_id", PERSON)
+    store = lambda name: RawStore(spark, os.path.join(out_root, "raw", name), "customer_id", RAW_SCHEMAS["purchase_orders"])
+    by_account, waiting = store("orders_by_account"), store("orders_without_account")
+    state = LatestRows(spark, os.path.join(out_root, "state"), PERSON)
+    acc = read_raw(spark, source_dir, "customer_accounts").select("customer_id", PERSON).filter(F.col(PERSON).isNotNull())
+
+    def compute(persons: DataFrame) -> DataFrame:
+        """The features of these persons from all their orders."""
+        accounts = cut_lineage(acc.join(persons, PERSON, "left_semi"))
+        orders = cut_lineage(by_account.rows_of(accounts).join(accounts, "customer_id"))
+        ids = orders.select("order_id").distinct()
+        return rfm_of(orders, stores.by_order["order_payments"].rows_of(ids), stores.reviews_deciding(ids)).select(*RFM_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         stores.add(batch, batch_id)
-        by_person.add(batch.filter("_table = 'purchase_orders'").join(acc, "customer_id"), batch_id)
+        new = batch.filter("_table = 'purchase_orders'")
+        by_account.add(new, batch_id)
+        waiting.add(new.join(acc, "customer_id", "left_anti"), batch_id)
         # Persons of the touched orders; all their orders are recomputed.
         touched = stores.by_order["purchase_orders"].rows_of(stores.sharing_reviews(_orders_in(batch)))
-        persons = cut_lineage(touched.join(acc, "customer_id").select(PERSON).filter(F.col(PERSON).isNotNull()).distinct())
-        orders = cut_lineage(by_person.rows_of(persons))
-        ids = orders.select("order_id").distinct()
-        rfm = cut_lineage(rfm_of(orders, stores.by_order["order_payments"].rows_of(ids), stores.reviews_deciding(ids)))
-        state.replace(persons, rfm, batch_id)
-        if scorer is not None:
-            labels = predict_frozen(rfm, *scorer).select(PERSON, "cluster")
-            scores.replace(persons, rfm.select(PERSON, *SEGMENT_FEATURES).join(labels, PERSON), batch_id)
+        persons = cut_lineage(touched.join(acc, "customer_id").select(PERSON).distinct())
+        state.replace(persons, compute(persons), batch_id)
         batch.unpersist()
 
     _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
-    return state, scores
+    late = cut_lineage(acc.join(spark.read.parquet(waiting.path), "customer_id", "left_semi").select(PERSON).distinct())
+    current = state.read().select(*RFM_COLUMNS)
+    return current if late.isEmpty() else current.join(late, PERSON, "left_anti").unionByName(compute(late))
 
 
 def stream_customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    state, _ = customer_rfm_stream(spark, data_dir, Workspace.stream_root(spark, data_dir, "customer_rfm"))
-    return state.read().select(*RFM_COLUMNS)
+    """Each person's segmentation features, kept current as orders, payments and reviews stream in."""
+    return customer_rfm_stream(spark, data_dir, Workspace.stream_root(spark, data_dir, "customer_rfm"))
 
 
 def streaming_segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,17 +173,16 @@ def streaming_segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFra
     current as orders, payments and reviews stream in."""
     ws = Workspace.of(spark, data_dir)
     model = stored_model(ws, default_reference_date(ws))
-    out = Workspace.stream_root(spark, data_dir, "segment_scoring")
-    _, scores = customer_rfm_stream(spark, data_dir, out, model)
-    return scores.read().select(PERSON, *SEGMENT_FEATURES, "cluster")
+    rfm = customer_rfm_stream(spark, data_dir, Workspace.stream_root(spark, data_dir, "segment_scoring"))
+    return rfm.join(predict_frozen(rfm, *model).select(PERSON, "cluster"), PERSON).select(PERSON, *SEGMENT_FEATURES, "cluster")
 
 
 # ----------------------------------------------------------------- cleaned order table
 
-def order_fact_upsert_stream(spark: SparkSession, source_dir: str, out_root: str) -> StateTable:
+def order_fact_upsert_stream(spark: SparkSession, source_dir: str, out_root: str) -> LatestRows:
     names = ("purchase_orders", "order_items", "order_payments", "order_reviews")
     stores = OrderStores(spark, out_root, names)
-    table = StateTable(spark, os.path.join(out_root, "clean_order_fact"), "order_id")
+    table = LatestRows(spark, os.path.join(out_root, "clean_order_fact"), "order_id")
     accounts, geo, products, translation = (read_raw(spark, source_dir, n) for n in (
         "customer_accounts", "geolocation", "products", "category_translation"))
 
@@ -205,34 +210,37 @@ def incremental_order_fact_upsert_job(spark: SparkSession, data_dir: str) -> Dat
 
 # ----------------------------------------------------------------- daily regional totals
 
-def daily_state_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, payments: DataFrame,
-                       out_root: str) -> str:
-    """Streaming aggregate per (purchase day, account region). No watermark:
-    late orders must still count, and the groups are bounded by calendar
-    days times regions, so the state stays small. Each batch rewrites the
-    (small) complete result."""
-    # Summed once per run; the batches only look their orders up.
-    paid = cut_lineage(payments.groupBy("order_id").agg(money_sum("payment_value").alias("paid")))
-    orders = stream_table(spark, source_dir, "purchase_orders")
-    joined = (orders.join(accounts.select("customer_id", "customer_state"), "customer_id", "left")
-              .join(paid, "order_id", "left"))
-    agg = joined.groupBy(F.to_date("order_purchase_timestamp").alias("day"), "customer_state").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.sum(F.coalesce(F.col("paid"), F.lit(0.0)).cast("decimal(18,2)")).cast("double").alias("paid"))
-    target = os.path.join(out_root, "daily")
+def daily_state_stream(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+    """(day, customer_state, n_orders, paid), kept current as orders and payments
+    stream in. A row changes the day of its order, however late it comes: the
+    touched days are computed anew from their orders."""
+    names = ("purchase_orders", "order_payments")
+    by_order = {n: RawStore(spark, os.path.join(out_root, "raw", n), "order_id", RAW_SCHEMAS[n]) for n in names}
+    dated = StructType([*RAW_SCHEMAS["purchase_orders"].fields, StructField("day", DateType())])
+    by_day = RawStore(spark, os.path.join(out_root, "raw", "orders_by_day"), "day", dated)
+    days = LatestRows(spark, os.path.join(out_root, "days"), "day")
+    accounts = read_raw(spark, source_dir, "customer_accounts").select("customer_id", "customer_state")
+    day = F.to_date("order_purchase_timestamp").alias("day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch = batch.persist()
+        for name, store in by_order.items():
+            store.add(batch.filter(F.col("_table") == name), batch_id)
+        by_day.add(batch.filter("_table = 'purchase_orders'").withColumn("day", F.to_date("order_purchase_timestamp")), batch_id)
+        touched = cut_lineage(by_order["purchase_orders"].rows_of(_orders_in(batch)).select(day).distinct())
+        orders = cut_lineage(by_day.rows_of(touched))
+        paid = (by_order["order_payments"].rows_of(orders.select("order_id").distinct())
+                .groupBy("order_id").agg(F.sum(F.col("payment_value").cast("decimal(18,2)")).alias("paid")))
+        regions = (orders.join(accounts, "customer_id", "left").join(paid, "order_id", "left").groupBy("day", "customer_state")
+                   .agg(F.count(F.lit(1)).alias("n_orders"), F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("paid")))
+        # one row per day: there are few regions
+        days.replace(touched, regions.groupBy("day").agg(F.collect_list(F.struct("customer_state", "n_orders", "paid")).alias("regions")), batch_id)
+        batch.unpersist()
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(handle)
-         .option("checkpointLocation", os.path.join(out_root, "checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return target
+    _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
+    return days.read().select("day", F.inline("regions"))
 
 
 def stream_daily_state_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    accounts, payments = (read_raw(spark, data_dir, n) for n in ("customer_accounts", "order_payments"))
-    out = Workspace.stream_root(spark, data_dir, "daily_state_orders")
-    target = daily_state_stream(spark, data_dir, accounts, payments, out)
-    return spark.read.parquet(target).select("day", "customer_state", "n_orders", "paid")
+    """Orders and payments per day and region, late rows included."""
+    return daily_state_stream(spark, data_dir, Workspace.stream_root(spark, data_dir, "daily_state_orders"))

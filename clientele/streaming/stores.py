@@ -1,102 +1,54 @@
-"""Tables that a stream keeps, split into hash buckets of a key.
+"""Tables that a stream keeps as plain Parquet, one folder per batch.
 
-A batch reads and writes only the buckets of the keys it touches. Each batch
-writes folders of its own, named by its number, and never changes those of an
-earlier one. A batch that is repeated after a stop replaces its own folders
-and reads those before it, so nothing is lost or counted twice.
+A batch never changes the folder of an earlier one. A batch that is repeated
+after a stop replaces its own, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import json
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ..operators.preprocess import load_json, save_json
-from ..sources.storage import is_written
-
-# Enough that one bucket fits a few tasks; fixed for the life of a stream.
+# Rows are sorted by a hash of their key with this many values, so that a lookup skips most pages.
 BUCKETS = 64
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _buckets_of(keys: DataFrame, key: str, buckets: int) -> list[int]:
-    return [r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()]  # at most ``buckets`` rows
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
 
 
 class RawStore:
     """All raw rows seen so far, to be looked up by ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = BUCKETS):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):
+        self.spark, self.path, self.key, self.schema = spark, path, key, schema
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.select(*self.schema.names, _bucket(self.key, self.buckets).alias("_bucket"))
-         .write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/_batch={batch_id}"))
+        (rows.select(*self.schema.names, _bucket(self.key).alias("_bucket")).sortWithinPartitions("_bucket")
+         .write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}"))
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys; other buckets are not read."""
-        parts = [StructField("_batch", IntegerType()), StructField("_bucket", IntegerType())]
-        stored = self.spark.read.schema(StructType([*self.schema.fields, *parts])).parquet(self.path)
-        return (stored.filter(F.col("_bucket").isin(_buckets_of(keys, self.key, self.buckets)))
-                .select(*self.schema.names).join(keys.select(self.key), self.key, "left_semi"))
-
-
-class StateTable:
-    """One row per key, replaced as the key changes.
-
-    A batch writes whole new versions of the buckets it touches, then a small
-    list that names the current version of every bucket. The list makes the
-    batch visible: readers follow the latest one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = BUCKETS):
-        self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
+        """The rows of the given keys."""
+        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("_bucket", IntegerType())])).parquet(self.path)
+        buckets = [r[0] for r in keys.select(_bucket(self.key)).distinct().collect()]  # at most BUCKETS rows
+        return stored.filter(F.col("_bucket").isin(buckets)).select(*self.schema.names).join(keys.select(self.key), self.key, "left_semi")
 
-    def _list_path(self, batch_id: int) -> str:
-        return f"{self.path}/versions/{batch_id}"
 
-    def _versions(self, batch_id: int) -> dict[int, int]:
-        """Bucket -> batch that wrote its current version, as of the end of a batch."""
-        if batch_id < 0:
-            return {}
-        return {int(b): v for b, v in json.loads(load_json(self.spark, self._list_path(batch_id))).items()}
+class LatestRows:
+    """One row per key, replaced as the key changes: each batch writes the new rows of its keys, and
+    an empty row for a key that goes. Readers take the row of the latest batch."""
 
-    def _rows(self, versions: dict[int, int]) -> DataFrame:
-        by_batch: dict[int, list[int]] = {}
-        for bucket, batch in versions.items():
-            by_batch.setdefault(batch, []).append(bucket)
-        current = [(F.col("_batch") == batch) & F.col("_bucket").isin(b) for batch, b in by_batch.items()]
-        return (self.spark.read.parquet(f"{self.path}/rows").filter(reduce(Column.__or__, current, F.lit(False)))
-                .drop("_batch", "_bucket"))
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.path, self.key = spark, path, key
 
     def replace(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Put ``rows`` in place of all rows of the ``touched`` keys; keys without a new row go."""
-        before = self._versions(batch_id - 1)
-        changed = _buckets_of(touched, self.key, self.buckets)
-        old = {b: before[b] for b in changed if b in before}
-        if old:
-            rows = self._rows(old).join(touched.select(self.key), self.key, "left_anti").unionByName(rows)
-        (rows.withColumn("_bucket", _bucket(self.key, self.buckets))
-         .write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/rows/_batch={batch_id}"))
-        save_json(self.spark, self._list_path(batch_id), json.dumps(before | dict.fromkeys(changed, batch_id)))
-
-    def latest(self) -> int:
-        """Number of the last finished batch (they count up from 0), or -1."""
-        step = 1
-        while is_written(self.spark, self._list_path(step - 1)):
-            step *= 2
-        low, high = step // 2 - 1, step - 1  # low is finished (or -1), high is not
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if is_written(self.spark, self._list_path(middle)) else (low, middle)
-        return low
+        """Put ``rows`` in place of the rows of the ``touched`` keys; keys without a new row go."""
+        changed = touched.select(self.key).distinct().join(rows.withColumn("_kept", F.lit(True)), self.key, "left")
+        changed.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
     def read(self) -> DataFrame:
-        return self._rows(self._versions(self.latest()))
+        rows = self.spark.read.parquet(self.path)
+        rest = [c for c in rows.columns if c not in (self.key, "_batch")]
+        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*rest), "_batch").alias("row"))
+        return latest.select(self.key, "row.*").filter("_kept").drop("_kept")

@@ -78,23 +78,45 @@ def test_a_batch_stopped_before_it_is_visible_is_repeated(spark, sf001, batch_rf
     def stop(*_):
         raise RuntimeError("stopped")
     with monkeypatch.context() as m:
-        m.setattr(stores, "save_json", stop)
+        m.setattr(stores.LatestRows, "replace", stop)
         with pytest.raises(StreamingQueryException):
             sj.stream_customer_rfm_job(spark, f"file://{root}")
     assert_same(sj.stream_customer_rfm_job(spark, f"file://{root}"), batch_rfm)
 
 
-def test_state_touches_only_its_buckets(spark, tmp_path):
-    table = stores.StateTable(spark, str(tmp_path), "k", buckets=8)
+def test_the_latest_row_of_a_key_counts(spark, tmp_path):
+    table = stores.LatestRows(spark, str(tmp_path), "k")
     first = spark.createDataFrame([(str(i), 0) for i in range(40)], "k string, v int")
     change = spark.createDataFrame([("7", 1)], "k string, v int")
-    assert table.latest() == -1
-    table.replace(first, first, 0)
-    table.replace(spark.createDataFrame([("7",), ("9",)], "k string"), change, 1)
-    table.replace(change.limit(0), change.limit(0), 2)
-    got = dict(table.read().collect())
-    assert table.latest() == 2 and got == {str(i): int(i == 7) for i in range(40) if i != 9}
-    assert len(list(tmp_path.glob("rows/_batch=1/_bucket=*"))) <= 2
+    table.replace(first.limit(0), first.limit(0), 0)
+    assert table.read().count() == 0
+    table.replace(first, first, 1)
+    for _ in range(2):  # a repeated batch replaces itself
+        table.replace(spark.createDataFrame([("7",), ("9",)], "k string"), change, 2)
+    assert dict(table.read().collect()) == {str(i): int(i == 7) for i in range(40) if i != 9}
+
+
+def test_rfm_stream_with_accounts_that_come_later(spark, sf0001):
+    root = landing(sf0001, parts=2, upto=1)
+    path = os.path.join(root, "customer_accounts.parquet")
+    accounts = pq.read_table(path)
+    pq.write_table(accounts.slice(0, accounts.num_rows // 3), path)
+    first = sj.stream_customer_rfm_job(spark, root).count()
+    pq.write_table(accounts, path)
+    assert sj.stream_customer_rfm_job(spark, root).count() > first  # no new orders, only accounts
+    add_parts(sf0001, root, 2, 1, 2)
+    clean = of.clean_order_fact_job(spark, sf0001)
+    assert_same(sj.stream_customer_rfm_job(spark, root), fe.rfm_snapshot(clean, dt.datetime(2100, 1, 1)).select(*sj.RFM_COLUMNS).toPandas())
+
+
+def test_streams_without_rows(spark, sf0001):
+    root = landing(sf0001, parts=1)
+    for name in STREAMED:
+        path = os.path.join(root, f"{name}.parquet", "part-000.parquet")
+        pq.write_table(pq.read_table(path).slice(0, 0), path)
+    assert sj.stream_customer_rfm_job(spark, root).count() == 0
+    assert sj.stream_daily_state_orders_job(spark, root).count() == 0
+    assert sj.incremental_order_fact_upsert_job(spark, root).count() == 0
 
 
 def test_changed_inputs_are_noticed_within_a_session(spark, sf0001):
@@ -110,7 +132,9 @@ def test_order_fact_upsert_in_batches(spark, sf001, batch_clean):
 
 
 def test_daily_state_orders_match_batch(spark, sf001, duck001):
-    src = landing(sf001, parts=3)
+    src = landing(sf001, parts=3, upto=2)
+    sj.stream_daily_state_orders_job(spark, src)
+    add_parts(sf001, src, 3, 2, 3)  # also payments of orders that were counted before
     sql = """
     SELECT CAST(o.order_purchase_timestamp AS DATE) AS day, a.customer_state, count(*) AS n_orders,
            sum(coalesce(p.paid, 0)) AS paid
