@@ -50,7 +50,7 @@ class Centres:
     dims: int
 
     def single(self) -> list[list[float]]:
-        return next(iter(self.by_group.values()))
+        return next(iter(self.by_group.values()), [])
 
     def arrays(self) -> dict:
         return {g: np.asarray(cs, dtype=float).reshape(-1, self.dims) for g, cs in self.by_group.items()}
@@ -95,7 +95,9 @@ def _label_kernel(cents: dict, dims: int, vec: str, group: str):
 
 def assign(points: DataFrame, centres: Centres, vec: str = "vec", group: str = "group") -> DataFrame:
     """Adds ``cluster`` and ``d2`` (squared distance to the nearest centre of
-    the point's group)."""
+    the point's group), both NULL if nothing was fitted."""
+    if not any(len(cs) for cs in centres.by_group.values()):
+        return points.withColumns({"cluster": F.lit(None).cast("int"), "d2": F.lit(None).cast("double")})
     size = sum(len(cs) for cs in centres.by_group.values()) * max(centres.dims, 1)
     if size > EXPRESSION_LIMIT:
         pts = points.withColumn(group, F.col(group).cast("string"))

@@ -143,7 +143,8 @@ def features_stage(ws: Workspace) -> DataFrame:
 
 
 def default_reference_date(ws: Workspace) -> dt.datetime:
-    return backtest_dates(clean_fact_stage(ws))["midpoint"]
+    """The middle of the orders' time span; without orders, a date before any."""
+    return backtest_dates(clean_fact_stage(ws))["midpoint"] or dt.datetime(1970, 1, 1)
 
 
 # ----------------------------------------------------------------- jobs

@@ -98,11 +98,11 @@ def pca_project(points: DataFrame, zcols, keep: str = PERSON, k: int = 2) -> Dat
     aggs += [F.avg(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(zcols)
              for j, b in enumerate(zcols) if j >= i]
     row = points.agg(*aggs).first()
-    mean = np.array([row[f"m{i}"] for i in range(d)])
+    mean = np.array([row[f"m{i}"] or 0.0 for i in range(d)])
     cov = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] - mean[i] * mean[j]
+            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) - mean[i] * mean[j]
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order]

@@ -3,7 +3,10 @@ and labels themselves."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from clientele.operators.kmeans import kmeans
@@ -104,3 +107,11 @@ def test_estimates_are_exact_when_everyone_is_drawn(spark, sf0001, persons):
     got = density.silhouette_estimate_error_job(spark, sf0001, (20, persons + 1), 4).orderBy("n_anchors").collect()
     assert [r["n_seeds"] for r in got] == [4, 4]
     assert got[1]["exact"] is None or got[1]["max_error"] < 1e-9 < got[0]["max_error"]
+
+
+def test_tables_without_rows_give_no_segments(spark, sf0001, tmp_path):
+    for path in Path(sf0001).glob("*.parquet"):
+        pq.write_table(pq.read_table(path).slice(0, 0), tmp_path / path.name)
+    for job in (segmentation.segment_customers_job, segmentation.segment_profile_job, segmentation.fit_segmentation_job, segmentation.pca_projection_job,
+                segmentation.encode_customer_features_job, segmentation.segment_history_job, density.dbscan_segments_job):
+        assert job(spark, str(tmp_path)).count() == 0, job
