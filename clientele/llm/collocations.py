@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .shingles import scramble
-from .tokens import BLOCK_BYTES, Words, byte_flags, cut_blocks, find_words
+from .tokens import Words, byte_flags, cut_blocks, find_words
 from .workers import ready_workers
 
 MAX_WORDS = 4
@@ -37,7 +37,8 @@ COVERED = 80
 #: Beyond that more rare phrases slip through to the exact count, which drops them.
 MIN_BITS, MAX_BITS = 20, 30
 #: Distinct phrases that a task holds, as hashes and as texts, before it hands over their counts.
-_HELD, _TEXTS = 2_000_000, 400_000
+_HELD, _TEXTS = 2_000_000, 150_000
+_BLOCK_BYTES = 2 << 20
 _BREAKS = byte_flags(b".,;:!?\n\x0b\x0c\r")
 _IN_WORD = ~(_BREAKS | byte_flags(b" \t"))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -46,7 +47,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     """Words of batches of (lang, text), many texts of one language at a time. Blocks end between pieces."""
     def cut(lang: str, texts: list[bytes]) -> Iterator[tuple[str, Words]]:
-        for _, block in cut_blocks(b"\n".join(texts), _BREAKS):
+        for _, block in cut_blocks(b"\n".join(texts), _BREAKS, _BLOCK_BYTES):
             yield lang, find_words(block, _IN_WORD)
 
     held, size = defaultdict(list), defaultdict(int)
@@ -55,7 +56,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
             data = (text.as_py() or "").encode()
             held[lang].append(data)
             size[lang] += len(data)
-            if size[lang] >= BLOCK_BYTES:
+            if size[lang] >= _BLOCK_BYTES:
                 yield from cut(lang, held.pop(lang))
                 del size[lang]
     for lang, texts in held.items():
@@ -165,12 +166,14 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [t.value for t in known]
         counts: dict[int, int] = {}
-        texts: dict[int, tuple[str, str]] = {}
+        langs: list[str] = []  # in the order of counts, as are the texts
+        texts: list[str | None] = []
         words_in: dict[str, int] = defaultdict(int)
 
         def rows() -> pa.RecordBatch:
-            langs, phrases = zip(*texts.values(), *((lang, None) for lang in words_in))
-            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([*counts.values(), *words_in.values()], pa.int64())],
+            langs.extend(words_in)
+            texts.extend([None] * len(words_in))
+            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array([*counts.values(), *words_in.values()], pa.int64())],
                                               ["lang", "phrase", "n"])
 
         for lang, words in _blocks(batches):
@@ -185,10 +188,11 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
                         counts[phrase] += k
                     else:
                         counts[phrase] = k
-                        texts[phrase] = lang, words.text(place, n)
+                        langs.append(lang)
+                        texts.append(words.text(place, n))
             if len(counts) >= _TEXTS:
                 yield rows()
-                for held in (counts, texts, words_in):
+                for held in (counts, langs, texts, words_in):
                     held.clear()
         if words_in:
             yield rows()
