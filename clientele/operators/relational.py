@@ -46,13 +46,13 @@ def duplicate_examples(df: DataFrame, key: Sequence[str], n: int = 5, seed: int
     return df.join(repeated, on=list(key), how="left_semi")
 
 
-def hash_fraction(seed: int, *cols: str | Column) -> Column:
+def hash_fraction(seed: int | Column, *cols: str | Column) -> Column:
     """A value in [0, 1) that depends only on the seed and the columns."""
     h = F.xxhash64(F.lit(seed), *_cols(cols))
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
-def sample_split(df: DataFrame, id_col: str, seed: int = 0, test_size: float = 0.5) -> DataFrame:
+def sample_split(df: DataFrame, id_col: str, seed: int | Column = 0, test_size: float = 0.5) -> DataFrame:
     """Adds ``half`` (0 or 1): 1 for about ``test_size`` of the rows, chosen by
     a seeded hash of the id, so raw and scaled tables split the same way on
     any partitioning."""

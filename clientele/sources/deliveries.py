@@ -59,12 +59,12 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, table, content in batch.itertuples(index=False):
             header, *records = list(split_records(content or "")) or [([], "")]
             if records:
-                yield pd.DataFrame({"file_name": name, "table_name": table, "width": len(header[0] or []),
+                yield pd.DataFrame({"file_name": name, "table_name": table, "place": range(len(records)), "width": len(header[0] or []),
                                     "fields": [fields for fields, _ in records], "record": [text for _, text in records]})
 
 
 def check_records(records: DataFrame, name: str) -> DataFrame:
-    """Records of one table with its typed columns and a ``_reason`` (NULL when valid)."""
+    """Records of one table with their file and place in it, typed columns and a ``_reason`` (NULL when valid)."""
     typed: list[Column] = []
     reasons = [F.when(F.col("fields").isNull(), F.lit("quoting can't be read")),
                F.when(F.size("fields") != F.col("width"), F.lit("wrong number of fields"))]
@@ -79,17 +79,21 @@ def check_records(records: DataFrame, name: str) -> DataFrame:
             reasons.append(F.when(text.isNull(), F.lit(f"{field.name} is empty")))
         typed.append(value.alias(field.name))
     reason = F.nullif(F.concat_ws("; ", *reasons), F.lit(""))
-    return records.select("file_name", "record", *typed, reason.alias("_reason"))
+    return records.select("file_name", "place", "record", *typed, reason.alias("_reason"))
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """Every record of the files, split into fields and written out."""
+    ship_package(files.sparkSession)
+    return cut_lineage(files.select("file_name", "table_name", "content").mapInPandas(
+        _records, "file_name string, table_name string, place int, width int, fields array<string>, record string"))
 
 
 def load_csv_exports(files: DataFrame, out_dir: str) -> DataFrame:
     """Write ``typed/<table>`` and ``quarantine/<table>`` under ``out_dir`` for
     each raw table and report, per file, records read, written and quarantined
     and the empty fields among those written."""
-    ship_package(files.sparkSession)
-    files = files.select("file_name", "table_name", "content")
-    records = cut_lineage(files.mapInPandas(
-        _records, "file_name string, table_name string, width int, fields array<string>, record string"))
+    records = read_records(files)
     counts = None
     for name, schema in RAW_SCHEMAS.items():
         checked = check_records(records.filter(F.col("table_name") == name), name)

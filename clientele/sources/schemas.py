@@ -67,15 +67,15 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
 }
 
-# The key each table is expected to be unique on ("*" = the whole row).
-GRAIN_KEYS: dict[str, tuple[str, ...]] = {
+# The columns that tell which stored row a later record replaces. Tables without a key only grow.
+MERGE_KEYS: dict[str, tuple[str, ...]] = {
     "purchase_orders": ("order_id",),
     "customer_accounts": ("customer_id",),
-    "geolocation": ("*",),
+    "geolocation": (),
     "order_items": ("order_id", "order_item_id"),
     "products": ("product_id",),
     "category_translation": ("product_category_name",),
-    "order_reviews": ("review_id",),
+    "order_reviews": (),
     "order_payments": ("order_id", "payment_sequential"),
     "sellers": ("seller_id",),
 }
