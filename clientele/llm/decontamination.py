@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from .shingles import rolling, word_hashes
+from .shingles import UNSPACED, rolling, word_hashes
 from .workers import ready_workers
 
 SEED_WORDS = 4
@@ -29,7 +29,12 @@ _WORD = re.compile(r"\w+")
 
 
 def _hashed(text: str | None) -> np.ndarray:
-    return word_hashes(_WORD.findall(text.lower())) if text else np.zeros(0, np.uint64)
+    """Words of the whole text; each character counts as one in scripts without spaces."""
+    if not text:
+        return np.zeros(0, np.uint64)
+    if UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return word_hashes(_WORD.findall(text.lower()))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:

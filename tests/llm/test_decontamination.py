@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from clientele.llm.decontamination import align, drop_contaminated, find_contamination
+from clientele.llm.decontamination import MIN_MATCHES, MIN_SHARE, align, drop_contaminated, find_contamination
 
 
 def plain_align(a, b):
@@ -39,3 +39,30 @@ def test_copies_are_found_and_clean_texts_stay(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [3, 4, 6, 7, 9]
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_copies_in_text_without_spaces(spark):
+    rng = random.Random(7)
+    text = lambda n: "".join(chr(rng.randint(0x4E00, 0x6000)) for _ in range(n))
+    items = [text(40), text(60)]
+    edited = items[1][:20] + text(2) + items[1][22:45] + items[1][47:]
+    docs = spark.createDataFrame([(1, text(300) + items[0] + text(50)), (2, text(500)), (3, text(9) + edited)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()) == [(1, 0), (3, 1)]
+
+
+def test_seeds_find_what_full_alignment_finds(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{int(rng.paretovariate(0.4)) % 4000}" for _ in range(n)]  # a few words are very frequent
+    items = [words(rng.randint(15, 60)) for _ in range(20)]
+    texts = []
+    for k in range(200):
+        copy = [w if rng.random() > k % 8 * 0.05 else rng.choice(["", "new", f"{w} more"]) for w in items[k % 20]]
+        texts.append(" ".join(words(60) + copy + words(60)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_contamination(docs, spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")).collect()}
+    number = {w: k for k, w in enumerate({w for t in [*texts, *map(" ".join, items)] for w in t.split()})}
+    coded = lambda ws: np.array([number[w] for w in ws], np.uint64)
+    full = {(d, k) for d, t in enumerate(texts) for k, i in enumerate(items)
+            if align(coded(i), coded(t.split()))[0] >= min(len(i), max(MIN_MATCHES, MIN_SHARE * len(i)))}
+    assert found <= full and len(found) >= 0.9 * len(full) > 100
