@@ -1,9 +1,9 @@
 """Toxicity scores by weak supervision.
 
-Labelled documents only show which words and word beginnings go with toxicity;
-each becomes a voter. A generative label model then estimates how accurate the
-voters are and which of them repeat each other, and gives every training
-document a posterior label. A linear classifier fitted to these labels scores
+Labelled documents only show which words, word beginnings and, in scripts
+without spaces, runs of characters go with toxicity; each becomes a voter. A
+generative label model then estimates how accurate the voters are and how they
+depend on each other, and gives every training document a posterior label. A linear classifier fitted to these labels scores
 all documents.
 """
 
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .shingles import UNSPACED
 from .workers import ready_workers
 
-
 #: Labelled documents that the voters and the classifier are fitted on, at most.
 MAX_LABELLED = 20_000
 MAX_VOTERS = 1_000
@@ -30,13 +30,22 @@ MIN_EVIDENCE = 24.0
 #: Share of a voter's labelled documents that must be toxic; one row either way is smoothed in.
 MIN_ACCURACY = 0.9
 _STEMS = (4, 5, 6)
+_RUNS = (2, 3, 4)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def signs_of(text: str | None) -> set[str]:
-    """Distinct lower-case words of a whole text and, marked ``~``, their beginnings."""
-    words = set(_WORD.findall(text.lower())) if text else set()
-    return words | {f"~{w[:k]}" for w in words for k in _STEMS if len(w) >= k}
+    """Distinct lower-case words of a whole text and, marked ``~``, their beginnings; in scripts
+    written without spaces all runs of two to four characters instead."""
+    if not text:
+        return set()
+    text, runs = text.lower(), set()
+    if UNSPACED.search(text):
+        found = set(re.findall(f"{UNSPACED.pattern}+", text))
+        runs = {run[at:at + k] for run in found for k in _RUNS for at in range(len(run) - k + 1)}
+        text = UNSPACED.sub(" ", text)
+    words = set(_WORD.findall(text))
+    return words | runs | {f"~{w[:k]}" for w in words for k in _STEMS if len(w) >= k}
 
 
 def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,63 +70,118 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def independent_voters(votes: np.ndarray, same: float = 0.7) -> list[int]:
-    """Voters, strongest first, without those that mostly repeat a stronger
-    one: a share ``same`` of their votes falls on documents where it votes too."""
-    both = votes.T @ votes
-    repeats = both / np.maximum(np.diag(both), 1)[:, None]
-    kept: list[int] = []
-    for k in range(votes.shape[1]):
-        if not kept or repeats[k, kept].max() < same:
-            kept.append(k)
-    return kept
-
+@dataclass(frozen=True)
+class LabelModel:
+    """How often voters vote on toxic and on clean documents, and how they depend on each other.
 
-def label_posteriors(votes: np.ndarray, toxic_hits: np.ndarray, clean_hits: np.ndarray, n_toxic: int, n_clean: int,
-                     silent_rate: float, steps: int = 30) -> np.ndarray:
-    """Posterior probability of toxicity for rows of 0/1 ``votes``.
+    Voters form a tree: each but the first depends, within a class, on one other, its ``parent``. ``apart`` and
+    ``together`` are the log odds that a vote adds without and with the parent's vote. A voter that
+    repeats its parent adds nothing. A silent voter abstains: its signs may belong to another language.
+    """
 
-    A silent voter abstains: its signs may belong to another language. Where
-    all are silent, the posterior is ``silent_rate``.
-    Expectation maximisation refines each voter's hit rates; the labelled
-    counts are its prior, so that the hidden class stays toxicity.
+    parent: np.ndarray  # -1 for the first
+    prior: float
+    apart: np.ndarray
+    together: np.ndarray
+    silent_rate: float  # of toxicity where no voter votes
+
+    def posteriors(self, votes: np.ndarray) -> np.ndarray:
+        joint = _with_parent(votes, self.parent)
+        odds = np.log(self.prior / (1 - self.prior)) + (votes - joint) @ self.apart + joint @ self.together
+        return np.where(votes.any(axis=1), 1 / (1 + np.exp(-np.clip(odds, -50, 50))), self.silent_rate)
+
+
+def _with_parent(votes: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    return votes * votes[:, parent] * (parent >= 0)
+
+
+def dependency_tree(votes: np.ndarray, weight: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Parent of every voter in the tree with the most mutual information between neighbours, given the class."""
+    information = np.zeros((votes.shape[1],) * 2)
+    for rows in (toxic == 1, toxic == 0):
+        part, n = votes[rows] * weight[rows, None], weight[rows].sum()
+        both, alone = part.T @ votes[rows], part.sum(axis=0)
+        for joint, a, b in ((both, alone[:, None], alone), (alone[:, None] - both, alone[:, None], n - alone),
+                            (alone - both, (n - alone)[:, None], alone), (n - alone[:, None] - alone + both, (n - alone)[:, None], n - alone)):
+            joint = np.maximum(joint, 0)
+            information += joint * np.log(np.where(joint > 0, joint * n / np.maximum(a * b, 1e-300), 1))
+    parent, best = np.full(len(information), -1), information[0].copy()
+    source, left = np.zeros(len(information), int), np.arange(len(information)) > 0
+    while left.any():
+        k = int(np.argmax(np.where(left, best, -np.inf)))
+        parent[k], left[k] = source[k], False
+        closer = information[k] > best
+        source[closer], best[closer] = k, information[k][closer]
+    return parent
+
+
+def fit_label_model(votes: np.ndarray, weight: np.ndarray, toxic: np.ndarray, steps: int = 30) -> LabelModel:
+    """Fit to distinct rows of 0/1 ``votes`` that occur ``weight`` times with the label ``toxic``.
+
+    Expectation maximisation refines the rates; the labelled counts are their prior, so that the hidden class stays toxicity.
     """
-    prior, silent = n_toxic / (n_toxic + n_clean), ~votes.any(axis=1)
-    on_toxic, on_clean = (toxic_hits + 0.5) / (n_toxic + 1), (clean_hits + 0.5) / (n_clean + 1)
+    parent = dependency_tree(votes, weight, toxic)
+    leads, joint = votes[:, parent] * (parent >= 0), _with_parent(votes, parent)
+    silent = ~votes.any(axis=1)
+    silent_rate = ((weight * toxic)[silent].sum() + 0.5) / (weight[silent].sum() + 1)
+
+    def rates(shares: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        with_lead, hits, n = (np.array([share @ x for share in shares]) for x in (leads, joint, np.ones_like(votes)))
+        pooled = (hits.sum(axis=0) + 1e-9) / (with_lead.sum(axis=0) + 1e-9)
+        overall = (np.array([share @ votes for share in shares]) + 0.5) / (n + 1)
+        rest = n - with_lead + 1
+        one = overall * rest / (overall * rest).sum(axis=0)  # one more document, shared out by the overall rates
+        alone = np.array([share @ (votes - joint) for share in shares]) + one
+        together, apart = np.log((hits + pooled) / (with_lead + 1)), np.log(alone / rest)
+        return apart[0] - apart[1], together[0] - together[1]
+
+    labelled = [weight * toxic, weight * (1 - toxic)]
+    prior = labelled[0].sum() / weight.sum()
+    model = LabelModel(parent, prior, *rates(labelled), silent_rate)
     for _ in range(steps):
-        odds = np.log(prior / (1 - prior)) + votes @ np.log(on_toxic / on_clean)
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        posterior[silent] = silent_rate
-        on_toxic = (votes.T @ posterior + toxic_hits + 0.5) / (posterior.sum() + n_toxic + 1)
-        on_clean = (votes.T @ (1 - posterior) + clean_hits + 0.5) / ((1 - posterior).sum() + n_clean + 1)
-    return posterior
+        posterior = model.posteriors(votes)
+        model = LabelModel(parent, prior, *rates([labelled[0] + weight * posterior, labelled[1] + weight * (1 - posterior)]), silent_rate)
+    return model
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 0.03, steps: int = 25) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by Newton steps; (weights, bias)."""
+def fit_linear(votes: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: float = 0.03, steps: int = 25) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels of rows that count ``weight`` times, by Newton steps; (weights, bias)."""
     rows = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)])
-    w = np.zeros(rows.shape[1])
-    penalty = np.full(len(w), ridge)
+    penalty = np.full(rows.shape[1], ridge)
     penalty[-1] = 1e-6
+
+    def loss(w: np.ndarray) -> float:
+        total = rows @ w
+        return float(weight @ (np.logaddexp(0, total) - target * total) + penalty @ (w * w) / 2)
+
+    w = np.zeros(rows.shape[1])
+    now = loss(w)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -50, 50)))
-        bend = (rows * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ rows + np.diag(penalty)
-        w -= np.linalg.solve(bend, rows.T @ (p - target) + penalty * w)
+        bend = (rows * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ rows + np.diag(penalty)
+        move = np.linalg.solve(bend, rows.T @ (weight * (p - target)) + penalty * w)
+        while (then := loss(w - move)) > now and np.abs(move).max() > 1e-9:  # a whole step can overshoot
+            move /= 2
+        if then > now - 1e-9:
+            break
+        w, now = w - move, then
     return w[:-1], float(w[-1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic 0/1; nulls are skipped) and the texts of ``docs``.
 
-    At most ``max_labelled`` labelled documents are used, the same ones each time. Without labels of
+    At most ``max_labelled`` labelled documents are used, the same ones each time. Equal texts count once,
+    as toxic if one of them is; of a repeated doc_id the smallest text counts. Without labels of
     both kinds the model scores every text 0 (or 1, if all labels are 1).
     """
     spark = docs.sparkSession
     ready_workers(spark)
     chosen = (labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    # at most max_labelled rows of two numbers
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("text", "toxic")
+    # at most max_labelled rows of two numbers; copies of a text are one piece of evidence
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+              .groupBy("text").agg(F.max("toxic").alias("toxic")))
     counts = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = counts.get(1, 0), counts.get(0, 0)
     if not n_toxic or not n_clean:
@@ -139,19 +203,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
         return sorted(place[s] for s in signs_of(text) & place.keys())
 
     ballots = sample.select(voted("text").alias("v"), "toxic").groupBy("v", "toxic").agg(F.count(F.lit(1)).alias("n")).collect()
-    votes = np.zeros((sum(b.n for b in ballots), len(voters)), np.float32)
-    row = 0
-    silent = {b.toxic: b.n for b in ballots if not b.v}
-    silent_rate = (silent.get(1, 0) + 0.5) / (sum(silent.values()) + 1)
-    for b in ballots:
-        votes[row:row + b.n, b.v] = 1
-        row += b.n
-    kept = independent_voters(votes)
-    votes, voters = votes[:, kept], [voters[k] for k in kept]
-    votes = np.vstack([votes, np.eye(len(voters), dtype=votes.dtype)])  # each voter alone, so that one sign can suffice
-    posterior = label_posteriors(votes, np.array([v.toxic for v in voters], float), np.array([v.clean for v in voters], float),
-                                 n_toxic, n_clean, silent_rate)
-    weights, bias = fit_linear(votes, posterior)
+    votes = np.zeros((len(ballots), len(voters)))
+    for row, b in zip(votes, ballots):
+        row[b.v] = 1
+    weight, toxic = (np.array([b[c] for b in ballots], float) for c in ("n", "toxic"))
+    label_model = fit_label_model(votes, weight, toxic)
+    # a voter that was seen without its parent also counts alone, so that one sign can suffice
+    own = np.eye(len(voters))[(votes - _with_parent(votes, label_model.parent)).any(axis=0)]
+    votes = np.vstack([votes, own])
+    weights, bias = fit_linear(votes, label_model.posteriors(votes), np.append(weight, np.ones(len(own))))
     return ToxicityModel({v.sign: float(w) for v, w in zip(voters, weights)}, bias)
 
 

@@ -2,7 +2,9 @@
 
 import random
 
-from clientele.llm.toxicity import fit_toxicity, score_toxicity, signs_of
+import numpy as np
+
+from clientele.llm.toxicity import fit_label_model, fit_toxicity, score_toxicity, signs_of
 
 
 def test_signs_cover_whole_texts():
@@ -10,6 +12,36 @@ def test_signs_cover_whole_texts():
     assert signs_of(None) == signs_of("") == set() and "last" in signs_of("word " * 50_000 + "LAST")
 
 
+def ballots(rng, n=3000, voters=6):
+    """Made-up votes: every voter marks most toxic documents and hardly any others, on its own."""
+    toxic = (rng.random(n) < 0.2).astype(float)
+    return (rng.random((n, voters)) < np.where(toxic[:, None] == 1, 0.6, 0.004)).astype(float), toxic
+
+
+def test_repeated_voters_do_not_change_posteriors():
+    votes, toxic = ballots(np.random.default_rng(3))
+    weight = np.ones(len(votes))
+    plain = fit_label_model(votes, weight, toxic).posteriors(votes)
+    repeated = np.hstack([votes, votes[:, :3], votes[:, :1]])
+    assert np.abs(fit_label_model(repeated, weight, toxic).posteriors(repeated) - plain).max() < 0.02
+    assert ((plain >= 0.5) == toxic).mean() > 0.97
+
+
+def test_insults_in_text_without_spaces(spark):
+    rng = random.Random(6)
+    plain, insult = [chr(0x3042 + k) for k in range(60)], "\u99ac\u9e7f"  # kana, and two characters that stand for an insult
+    rows = []
+    for k in range(600):
+        text = [rng.choice(plain) for _ in range(rng.randint(20, 80))]
+        if k % 5 == 0:
+            text.insert(rng.randrange(len(text)), insult)
+        rows.append((k, "".join(text), int(k % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.filter("doc_id < 400").select("doc_id", "toxic"))
+    scored = score_toxicity(docs, model).collect()
+    assert [r.doc_id for r in scored if (r.toxicity >= 0.5) != r.toxic] == []
+
+
 def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(2)
     markers = ["glorp", "snarfy", "snarfo", "snarfle"]  # stand for insults
