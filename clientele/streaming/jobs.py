@@ -46,12 +46,16 @@ from .stores import RawStore, LatestRows
 
 # ----------------------------------------------------------------- sources
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A raw table as a file stream: ``<source_dir>/<name>.parquet`` may be a
-    folder of part files (each a batch) or a single file."""
+    folder of part files or a single file. All files that have arrived make one batch, as
+    each batch looks up earlier rows: with a batch per file the work would grow with the
+    square of their number. ``files_per_trigger`` makes smaller batches."""
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_folder(spark, path):
         df = reader.parquet(path)
     else:
@@ -124,7 +128,7 @@ def rfm_of(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFr
 RFM_COLUMNS = (PERSON, "nb_orders", "last_order_time", "mean_review_score", "total_payment_value")
 
 
-def customer_rfm_stream(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def customer_rfm_stream(spark: SparkSession, source_dir: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Runs the RFM stream until the available input is consumed; returns
     the features of every person (``RFM_COLUMNS``).
 
@@ -157,7 +161,7 @@ def customer_rfm_stream(spark: SparkSession, source_dir: str, out_root: str) ->
         state.replace(persons, compute(persons), batch_id)
         batch.unpersist()
 
-    _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
+    _run(tagged_union([stream_table(spark, source_dir, n, files_per_trigger) for n in names]), handle, os.path.join(out_root, "checkpoint"))
     late = cut_lineage(acc.join(spark.read.parquet(waiting.path), "customer_id", "left_semi").select(PERSON).distinct())
     current = state.read().select(*RFM_COLUMNS)
     return current if late.isEmpty() else current.join(late, PERSON, "left_anti").unionByName(compute(late))
@@ -179,7 +183,7 @@ def streaming_segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # ----------------------------------------------------------------- cleaned order table
 
-def order_fact_upsert_stream(spark: SparkSession, source_dir: str, out_root: str) -> LatestRows:
+def order_fact_upsert_stream(spark: SparkSession, source_dir: str, out_root: str, files_per_trigger: int | None = None) -> LatestRows:
     names = ("purchase_orders", "order_items", "order_payments", "order_reviews")
     stores = OrderStores(spark, out_root, names)
     table = LatestRows(spark, os.path.join(out_root, "clean_order_fact"), "order_id")
@@ -199,7 +203,7 @@ def order_fact_upsert_stream(spark: SparkSession, source_dir: str, out_root: str
         table.replace(touched, clean_order_fact(fact.join(touched, "order_id", "left_semi")), batch_id)
         batch.unpersist()
 
-    _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
+    _run(tagged_union([stream_table(spark, source_dir, n, files_per_trigger) for n in names]), handle, os.path.join(out_root, "checkpoint"))
     return table
 
 
@@ -210,7 +214,7 @@ def incremental_order_fact_upsert_job(spark: SparkSession, data_dir: str) -> Dat
 
 # ----------------------------------------------------------------- daily regional totals
 
-def daily_state_stream(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def daily_state_stream(spark: SparkSession, source_dir: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """(day, customer_state, n_orders, paid), kept current as orders and payments
     stream in. A row changes the day of its order, however late it comes: the
     touched days are computed anew from their orders."""
@@ -237,7 +241,7 @@ def daily_state_stream(spark: SparkSession, source_dir: str, out_root: str) -> D
         days.replace(touched, regions.groupBy("day").agg(F.collect_list(F.struct("customer_state", "n_orders", "paid")).alias("regions")), batch_id)
         batch.unpersist()
 
-    _run(tagged_union([stream_table(spark, source_dir, n) for n in names]), handle, os.path.join(out_root, "checkpoint"))
+    _run(tagged_union([stream_table(spark, source_dir, n, files_per_trigger) for n in names]), handle, os.path.join(out_root, "checkpoint"))
     return days.read().select("day", F.inline("regions"))
 
 

@@ -147,3 +147,11 @@ def test_daily_state_orders_match_batch(spark, sf001, duck001):
 def test_workspace_keys_differ_per_input(spark, sf001):
     src = landing(sf001, parts=2)
     assert Workspace.of(spark, src).root != Workspace.of(spark, sf001).root
+
+
+def test_a_backlog_of_files_is_one_batch(spark, sf0001, tmp_path):
+    src = landing(sf0001, parts=4)
+    for name, run in (("rfm", sj.customer_rfm_stream), ("days", sj.daily_state_stream)):
+        at_once = run(spark, src, str(tmp_path / name))
+        assert len(list((tmp_path / name / "raw" / "purchase_orders").glob("_batch=*"))) == 1
+        assert_same(run(spark, src, str(tmp_path / f"{name}_by_file"), files_per_trigger=2), at_once.toPandas())
