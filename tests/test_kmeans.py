@@ -33,3 +33,25 @@ def test_groups_and_starts_share_one_copy_of_the_points(spark):
     best = km.kmeans(points, sizes, group="group", starts=4).labels.groupBy("group").sum("d2").collect()
     for g, total in best:
         assert np.isclose(total, min(cost[g, s] for s in range(4)))
+
+
+def test_a_pass_stands_for_many_late_iterations(spark, monkeypatch):
+    x = np.random.default_rng(7).uniform(size=(20_000, 2))
+    points = spark.createDataFrame([("a", str(i), v) for i, v in enumerate(x.tolist())], "group string, id string, vec array<double>")
+    blocks = km.pack(points.repartition(4), [0]).persist()
+    first = km.kmeanspp_init(blocks, {"a": 5})
+    passes, of_groups = [], km._of_groups
+    monkeypatch.setattr(km, "_of_groups", lambda *args: passes.append(1) or of_groups(*args))
+    fitted, _, iterations = km.lloyd(blocks, first)
+
+    expected, plain = first["a", 0], 0
+    while True:
+        label = ((x[:, None] - expected) ** 2).sum(-1).argmin(1)
+        moved = np.array([x[label == j].mean(0) for j in range(5)])
+        plain += 1
+        if np.abs(moved - expected).max() <= 1e-12:
+            break
+        expected = moved
+    assert np.allclose(fitted["a", 0], expected, atol=1e-12)
+    assert plain <= iterations <= plain + 1
+    assert len(passes) < plain / 2
