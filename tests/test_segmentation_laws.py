@@ -115,3 +115,14 @@ def test_tables_without_rows_give_no_segments(spark, sf0001, tmp_path):
     for job in (segmentation.segment_customers_job, segmentation.segment_profile_job, segmentation.fit_segmentation_job, segmentation.pca_projection_job,
                 segmentation.encode_customer_features_job, segmentation.segment_history_job, density.dbscan_segments_job):
         assert job(spark, str(tmp_path)).count() == 0, job
+
+
+def test_drift_adds_up_persons_that_differ_in_the_other_labeling(spark):
+    rows = [(1, 0, 0, 0, 30), (1, 0, 0, 1, 10), (1, 0, 1, 1, 5), (1, 1, 1, 0, 8), (1, 1, 1, 1, 22)]
+    at = backtest.dt.datetime(2020, 1, 1)
+    cells = spark.createDataFrame([(step, at, False, *rest) for step, *rest in rows],
+                                  "step int, cutoff timestamp_ntz, beyond_data boolean, frozen int, refit int, second int, n bigint")
+    found = backtest.drift(cells, at).first()
+    assert found["n_persons"] == 75
+    assert found["ari"] == pytest.approx(backtest.adjusted_rand_of_table(np.array([[40.0, 5.0], [0.0, 30.0]])))
+    assert found["control_ari"] == pytest.approx(backtest.adjusted_rand_of_table(np.array([[30.0, 10.0], [8.0, 27.0]])))
