@@ -55,3 +55,20 @@ def test_a_pass_stands_for_many_late_iterations(spark, monkeypatch):
     assert np.allclose(fitted["a", 0], expected, atol=1e-12)
     assert plain <= iterations <= plain + 1
     assert len(passes) < plain / 2
+
+
+def test_models_of_several_sizes_share_one_copy_of_the_points(spark, monkeypatch):
+    x = np.random.default_rng(9).normal(size=(600, 2))
+    points = spark.createDataFrame([(str(i), v) for i, v in enumerate(x.tolist())], "id string, vec array<double>").repartition(3)
+    packed, pack = [], km.pack
+    monkeypatch.setattr(km, "pack", lambda *args: packed.append(pack(*args)) or packed[-1])
+    models = km.kmeans_each(points, [2, 4, 7])
+    assert [blocks.agg({"n": "sum"}).first()[0] for blocks in packed] == [600]
+
+    found = km.assign_each(points, {f"k{k}": c for k, c in models.items()}).orderBy("id").toPandas()
+    for k, centres in models.items():
+        alone = km.kmeans(points, k)
+        assert np.allclose(centres, alone.centres.single(), atol=1e-9)
+        labels = alone.labels.orderBy("id").toPandas()
+        assert (found[f"k{k}"] == labels["cluster"]).all()
+        assert np.allclose(found[f"k{k}_d2"], labels["d2"])
