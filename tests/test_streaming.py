@@ -30,7 +30,7 @@ def landing(src: str, parts: int, upto: int | None = None) -> str:
     root = tempfile.mkdtemp(prefix="clientele-landing-")
     add_parts(src, root, parts, 0, upto if upto is not None else parts)
     for name in STATIC:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     return root
 
 
